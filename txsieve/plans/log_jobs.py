@@ -301,3 +301,65 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     p = parse_payload(decode_envelope(read_log(spark, data_dir)))
     return log_health.arrival_lag_stats(p.withColumn("event_time", parse_event_time("timestamp")))
+
+
+# --- reference SQL (DuckDB dialect) over the same tables ---------------------
+
+LOG_COUNTS_SQL = """
+SELECT topic, partition, count(*) AS message_count,
+       min("offset") AS first_offset, max("offset") + 1 AS end_offset
+FROM tx_log GROUP BY topic, partition
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT partition, prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM (SELECT partition, "offset", lag("offset") OVER (PARTITION BY partition ORDER BY "offset") AS prev
+      FROM tx_log)
+WHERE "offset" - prev > 1
+"""
+
+OUT_OF_ORDER_TIMESTAMPS_SQL = """
+SELECT partition, "offset", "timestamp",
+       CAST((epoch_us(prev_max) - epoch_us("timestamp")) // 1000 AS BIGINT) AS behind_ms
+FROM (SELECT partition, "offset", "timestamp",
+             max("timestamp") OVER (PARTITION BY partition ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+      FROM tx_log)
+WHERE "timestamp" < prev_max
+"""
+
+PARTITION_SKEW_SQL = """
+WITH k AS (SELECT partition, key, count(*) AS n FROM tx_log GROUP BY partition, key),
+p AS (SELECT partition, sum(n) AS records, coalesce(sum(n) FILTER (WHERE key IS NULL), 0) AS null_keys,
+             count(key) AS distinct_keys
+      FROM k GROUP BY partition),
+t AS (SELECT partition, key, n, row_number() OVER (PARTITION BY partition ORDER BY n DESC, key ASC) AS rn
+      FROM k WHERE key IS NOT NULL)
+SELECT p.partition, CAST(p.records AS BIGINT) AS records, CAST(p.null_keys AS BIGINT) AS null_keys,
+       p.distinct_keys, decode(t.key) AS top_key, t.n / p.records AS top_share
+FROM p LEFT JOIN t ON p.partition = t.partition AND t.rn = 1
+"""
+
+RETRY_DUPLICATES_SQL = """
+SELECT key, value, count(*) AS copies,
+       arg_min(partition, ("timestamp", partition, "offset")) AS first_partition,
+       arg_min("offset", ("timestamp", partition, "offset")) AS first_offset,
+       CAST((epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) // 1000 AS BIGINT) AS spread_ms
+FROM tx_log WHERE value IS NOT NULL
+GROUP BY key, value HAVING count(*) >= 2
+"""
+
+CONSUMER_LAG_SQL = """
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition
+                                        ORDER BY commit_time DESC, committed_offset DESC) AS rn
+           FROM offset_commits),
+l AS (SELECT group_id, topic, partition, committed_offset, commit_time FROM c WHERE rn = 1),
+b AS (SELECT topic, partition, min("offset") AS first_offset, max("offset") + 1 AS log_end
+      FROM tx_log GROUP BY topic, partition)
+SELECT l.group_id, l.topic, l.partition, l.committed_offset, l.commit_time, b.log_end,
+       (SELECT count(*) FROM tx_log t
+        WHERE t.topic = l.topic AND t.partition = l.partition AND t."offset" >= l.committed_offset) AS lag_records,
+       CASE WHEN l.committed_offset > b.log_end THEN 'ahead'
+            WHEN l.committed_offset < b.first_offset THEN 'behind_start' ELSE 'ok' END AS status
+FROM l LEFT JOIN b ON l.topic = b.topic AND l.partition = b.partition
+"""
