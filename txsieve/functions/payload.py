@@ -52,14 +52,19 @@ def parse_transaction(raw: str | Column) -> Column:
     return F.from_json(_col(raw), _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
-def is_json_object(parsed: Column, raw: str | Column) -> Column:
-    """True when ``raw`` is one complete JSON object, given its ``parse_transaction`` struct.
+_OBJECT_PROBE = T.StructType([T.StructField("user_id", T.StringType(), True), T.StructField(CORRUPT_FIELD, T.StringType(), True)])
 
-    Empty text parses to NULL, and broken text, arrays, scalars and ``null``
-    land in the corrupt-record field. Never NULL.
+
+def is_json_object(raw: str | Column) -> Column:
+    """True when ``raw`` is one complete JSON object (never NULL).
+
+    The text is parsed against a probe schema whose only field is text, so no
+    field can fail conversion: the corrupt-record field is then set exactly for
+    broken text, arrays, scalars and ``null``, and empty text parses to NULL.
     """
     text = _col(raw)
-    whole = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull() & text.rlike(r"\}\s*$")
+    probe = F.from_json(text, _OBJECT_PROBE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    whole = probe.isNotNull() & probe.getField(CORRUPT_FIELD).isNull() & text.rlike(r"\}\s*$")
     return F.coalesce(whole, F.lit(False))
 
 

@@ -62,7 +62,7 @@ def parse_payload(decoded: DataFrame, raw: str = "raw_json", with_malformed: boo
     parsed = parse_transaction(raw)
     cols = [parsed.getField(f).alias(f) for f in PAYLOAD_FIELDS]
     if with_malformed:
-        cols.append((~is_json_object(parsed, raw)).alias("malformed"))
+        cols.append((~is_json_object(raw)).alias("malformed"))
     return decoded.select(*cols, "*")
 
 
