@@ -55,6 +55,18 @@ def parse_transaction(raw: str | Column) -> Column:
 _OBJECT_PROBE = T.StructType([T.StructField("user_id", T.StringType(), True), T.StructField(CORRUPT_FIELD, T.StringType(), True)])
 
 
+def parse_once(parsed: Column) -> Column:
+    """The parsed struct as a generated column, so the JSON is parsed once per row.
+
+    Filters on fields of a plain projected struct are pushed below the
+    projection with the parse copied into them, re-parsing the text for every
+    reference. Spark keeps filters on a generator's output above the generator,
+    so the one-element explode pins the parse in place; it yields exactly one
+    row per input row, a NULL struct included.
+    """
+    return F.explode(F.array(parsed))
+
+
 def is_json_object(raw: str | Column) -> Column:
     """True when ``raw`` is one complete JSON object (never NULL).
 

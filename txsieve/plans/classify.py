@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txsieve.constants import BATCH_SECONDS, CLASSIFIED_COLUMNS, LATE_TOLERANCE_SECONDS, PAYLOAD_FIELDS
-from txsieve.functions.payload import batch_of, is_json_object, parse_event_time, parse_transaction, utf8_text
+from txsieve.functions.payload import (
+    batch_of,
+    is_json_object,
+    parse_event_time,
+    parse_once,
+    parse_transaction,
+    utf8_text,
+)
 from txsieve.operators.duplicates import mark_duplicates
 from txsieve.operators.lateness import mark_late, mark_late_by_watermark
 from txsieve.operators.rules import transaction_rules, validate
@@ -59,11 +66,11 @@ def parse_payload(decoded: DataFrame, raw: str = "raw_json", with_malformed: boo
     With ``with_malformed`` a ``malformed`` flag marks texts that are not one
     complete JSON object (NULL and empty included).
     """
-    parsed = parse_transaction(raw)
-    cols = [parsed.getField(f).alias(f) for f in PAYLOAD_FIELDS]
+    staged = decoded.select("*", parse_once(parse_transaction(raw)).alias("_payload"))
+    cols = [F.col("_payload").getField(f).alias(f) for f in PAYLOAD_FIELDS]
     if with_malformed:
         cols.append((~is_json_object(raw)).alias("malformed"))
-    return decoded.select(*cols, "*")
+    return staged.select(*cols, *decoded.columns)
 
 
 def with_event_time(df: DataFrame, text: str = "timestamp") -> DataFrame:

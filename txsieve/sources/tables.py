@@ -18,8 +18,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Inputs smaller than this are spread over all cores when the scan yields fewer splits.
+SMALL_INPUT_BYTES = 256 << 20
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a small input over the cluster's cores when its files give fewer splits than cores.
+
+    A file written as one row group is read by one task however it is split,
+    which would leave the row-local work (JSON parsing) on one core. Large
+    inputs have many row groups and are left as they are, so no shuffle is
+    added where parallelism already exists.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < SMALL_INPUT_BYTES and df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread_small_input(spark.read.parquet(table_path(data_dir, name)))
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
