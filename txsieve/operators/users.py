@@ -66,37 +66,48 @@ def user_amount_outliers(classified: DataFrame, min_records: int = 20, k: float
     return out.filter(far).select("kafka_partition", "kafka_offset", "user_id", "amount", "user_median", "user_mad")
 
 
+def _moments(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Count, mean and population spread of ``_x`` per ``keys`` from summed moments."""
+    g = df.groupBy(*keys).agg(F.sum("_n").alias("n"), F.sum("_sx").alias("sx"), F.sum("_sxx").alias("sxx"))
+    mean = F.col("sx") / F.col("n")
+    var = F.greatest(F.col("sxx") / F.col("n") - mean * mean, F.lit(0.0))
+    return g.select(*keys, F.col("n").alias(f"{prefix}n"), mean.alias(f"{prefix}m"), F.sqrt(var).alias(f"{prefix}s"))
+
+
 def amount_anomaly_model(classified: DataFrame, prior_weight: float = 5.0, threshold: float = 3.5) -> DataFrame:
     """Score each accepted transaction against a model of its user's behaviour on its channel.
 
     The model is the mean and spread of log10(amount) per (user, source),
     shrunk towards the channel's overall mean and spread with ``prior_weight``
     pseudo-records, so users with little history lean on the channel's norm.
-    The score is the robust z-value of the record's log amount; records at or
-    above ``threshold`` are flagged. A typical hour-of-day share is reported
-    as well, the fraction of the user's records in that hour.
+    The score is the z-value of the record's log amount; records at or above
+    ``threshold`` are flagged. The user's share of records in the record's
+    hour of day is reported as well.
+
+    All profiles come from one aggregate of summed moments per (user, source,
+    hour of day), which is small next to the records; the records are read
+    once more to be scored.
     """
     acc = accepted(classified).withColumn("_x", F.log10("amount")).withColumn("_hour", F.hour("event_time"))
-    chan = acc.groupBy("source").agg(
-        F.avg("_x").alias("_cm"), F.coalesce(F.stddev_pop("_x"), F.lit(0.0)).alias("_cs")
+    cells = acc.groupBy("user_id", "source", "_hour").agg(
+        F.count("*").alias("_n"), F.sum("_x").alias("_sx"), F.sum(F.col("_x") * F.col("_x")).alias("_sxx")
     )
-    user = acc.groupBy("user_id", "source").agg(
-        F.count("*").alias("history"), F.avg("_x").alias("_um"), F.coalesce(F.stddev_pop("_x"), F.lit(0.0)).alias("_us")
-    )
-    by_hour = acc.groupBy("user_id", "_hour").agg(F.count("*").alias("_nh"))
-    per_user = acc.groupBy("user_id").agg(F.count("*").alias("_nu"))
-    model = user.join(chan.withColumnRenamed("source", "_csrc"), F.col("source").eqNullSafe(F.col("_csrc")))
-    w = F.col("history") / (F.col("history") + F.lit(prior_weight))
+    user = _moments(cells, ["user_id", "source"], "_u")
+    chan = _moments(cells, ["source"], "_c").withColumnRenamed("source", "_csrc")
+    hours = cells.groupBy("user_id", "_hour").agg(F.sum("_n").alias("_nh"))
+    per_user = cells.groupBy("user_id").agg(F.sum("_n").alias("_nu"))
+    model = user.join(chan, F.col("source").eqNullSafe(F.col("_csrc")))
+    w = F.col("_un") / (F.col("_un") + F.lit(prior_weight))
     model = model.select(
         F.col("user_id").alias("_muser"),
         F.col("source").alias("_msrc"),
-        "history",
+        F.col("_un").alias("history"),
         (w * F.col("_um") + (1 - w) * F.col("_cm")).alias("expected_log_amount"),
         F.greatest(F.sqrt(w * F.col("_us") ** 2 + (1 - w) * F.col("_cs") ** 2), F.lit(0.05)).alias("log_spread"),
     )
     same = (F.col("user_id") == F.col("_muser")) & F.col("source").eqNullSafe(F.col("_msrc"))
     scored = acc.join(model, same).drop("_muser", "_msrc")
-    scored = scored.join(by_hour, ["user_id", "_hour"]).join(per_user, "user_id")
+    scored = scored.join(hours, ["user_id", "_hour"]).join(per_user, "user_id")
     score = (F.col("_x") - F.col("expected_log_amount")) / F.col("log_spread")
     return scored.select(
         "kafka_partition",
