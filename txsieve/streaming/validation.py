@@ -87,13 +87,19 @@ class ValidationStream:
         # A batch id after whose first write the handler raises, to exercise recovery.
         self.fail_after_first_write = fail_after_first_write
 
-    def _earlier_state(self, spark: SparkSession, batch_id: int, hours: list) -> DataFrame | None:
+    def _earlier_state(self, spark: SparkSession, batch_id: int, hours: list, keys: DataFrame) -> DataFrame | None:
+        """Earliest stored copy of each of this batch's keys, from batches before it.
+
+        The batch's keys are bounded by the per-trigger cap, so they are
+        broadcast to cut the state down before it is aggregated.
+        """
         if not hours or not _exists(spark, self.layout.keys):
             return None
         state = spark.read.parquet(self.layout.keys).filter(
             (F.col("batch_id") < batch_id) & F.col("event_hour").isin(hours)
         )
-        return state.groupBy(*KEY).agg(F.min("first").alias("stored"))
+        mine = state.join(F.broadcast(keys), KEY, "left_semi")
+        return mine.groupBy(*KEY).agg(F.min("first").alias("stored"))
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
@@ -122,7 +128,7 @@ class ValidationStream:
             F.col("amount").alias("amount"),
         )
         batch_first = keyed.groupBy(*KEY, "event_hour").agg(F.min(first).alias("batch_first"))
-        stored = self._earlier_state(spark, batch_id, hours)
+        stored = self._earlier_state(spark, batch_id, hours, batch_first.select(*KEY))
         if stored is not None:
             firsts = batch_first.join(stored, KEY, "left")
         else:
@@ -131,7 +137,7 @@ class ValidationStream:
             "winner", F.when(F.col("stored").isNull(), F.col("batch_first")).otherwise(F.least("stored", "batch_first"))
         ).persist(StorageLevel.MEMORY_AND_DISK)
         held.append(firsts)
-        judged = rows.join(firsts.select(*KEY, "winner"), KEY, "left")
+        judged = rows.join(F.broadcast(firsts.select(*KEY, "winner")), KEY, "left")
         judged = judged.withColumn("is_duplicate", F.coalesce(F.col("_ord") > F.col("winner.ord"), F.lit(False)))
         judged = reject_still_valid(judged, "is_duplicate", DUPLICATE_EVENT).persist(StorageLevel.MEMORY_AND_DISK)
         held.append(judged)
