@@ -1,4 +1,4 @@
-"""Whole-table checks of the log jobs against row-by-row Python versions and DuckDB SQL."""
+"""Whole-table checks of the log jobs against row-by-row Python versions and checking SQL run in DuckDB."""
 
 import math
 import os
@@ -132,7 +132,7 @@ SQL_CHECKS = [
 
 @pytest.mark.parametrize("table", ["sf01", "odd"])
 @pytest.mark.parametrize("job,sql", SQL_CHECKS, ids=[j.__name__ for j, _ in SQL_CHECKS])
-def test_matches_reference_sql(spark, request, table, job, sql):
+def test_matches_checking_sql(spark, request, table, job, sql):
     folder = request.getfixturevalue(table)
     got = Counter(tuple(_normal(v) for v in r) for r in job(spark, folder).collect())
     want = Counter(tuple(_normal(v) for v in r) for r in _duck(folder).execute(sql).fetchall())

@@ -102,7 +102,7 @@ def inject_duplicates(spark: SparkSession, data_dir: str, fraction: float = 0.1,
     return out.select("draft_id", "copy", "user_id", "amount", "timestamp", "source", "created_at")
 
 
-# --- reference SQL (DuckDB dialect) over the same tables ---------------------
+# --- checking SQL (DuckDB dialect) over the same tables ----------------------
 
 RULE_MISSING_USER_ID_SQL = """
 SELECT draft_id, (user_id IS NULL OR trim(user_id, ' ') = '') AS failed FROM tx_drafts

@@ -303,7 +303,7 @@ def arrival_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.arrival_lag_stats(p.withColumn("event_time", parse_event_time("timestamp")))
 
 
-# --- reference SQL (DuckDB dialect) over the same tables ---------------------
+# --- checking SQL (DuckDB dialect) over the same tables ----------------------
 
 LOG_COUNTS_SQL = """
 SELECT topic, partition, count(*) AS message_count,
