@@ -1,7 +1,7 @@
 """The transaction pipeline as DataFrame transforms: decode, parse, validate, tag, route.
 
 ``classify`` is the preset used by every log job: it turns broker records into
-classified records with a verdict. Options select the documented variants
+classified records with a verdict. Options select the supported variants
 (clock, duplicate scope, ranking of rejected rows, the stricter source rule, a
 malformed-payload rule). All steps are row-local projections except duplicate
 tagging, which needs one shuffle on the group key.
