@@ -203,7 +203,7 @@ def arrival_lag_stats(timed: DataFrame) -> DataFrame:
     return (
         timed.filter(F.col("event_time").isNotNull())
         .withColumn("_lag", lag)
-        .groupBy(F.date_trunc("minute", "kafka_timestamp").alias("minute_start"))
+        .groupBy(F.timestamp_seconds(F.floor(F.unix_seconds("kafka_timestamp") / 60) * 60).alias("minute_start"))
         .agg(
             F.count("*").alias("n"),
             F.min("_lag").alias("min_lag_s"),

@@ -18,12 +18,21 @@ def accepted(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("is_valid"))
 
 
+def _utc_floor(c: str, seconds: int) -> F.Column:
+    """Start of the UTC interval of ``seconds`` holding the instant, whatever the session zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(c)) / seconds) * seconds)
+
+
 def hour_of(c: str) -> F.Column:
-    return F.date_trunc("hour", F.col(c))
+    return _utc_floor(c, 3600)
 
 
 def minute_of(c: str) -> F.Column:
-    return F.date_trunc("minute", F.col(c))
+    return _utc_floor(c, 60)
+
+
+def utc_day(c: str) -> F.Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(c)) / 86400).cast("int"))
 
 
 def batch_counts(classified: DataFrame) -> DataFrame:
@@ -182,7 +191,7 @@ def window_totals_by_source(classified: DataFrame) -> DataFrame:
 def daily_verdict_summary(classified: DataFrame) -> DataFrame:
     """Per broker day and verdict: records, amount (non-NULL, non-NaN) and share of the day."""
     amt = F.when(~F.isnan("amount"), F.col("amount"))
-    per = classified.groupBy(F.to_date("kafka_timestamp").alias("day"), "error_reason").agg(
+    per = classified.groupBy(utc_day("kafka_timestamp").alias("day"), "error_reason").agg(
         F.count("*").alias("records"), F.coalesce(F.sum(amt), F.lit(0.0)).alias("amount_sum")
     )
     day = Window.partitionBy("day")
