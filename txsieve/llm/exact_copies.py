@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from txsieve.session import new_run_dir
 from txsieve.sources.tables import table_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lives in RocksDB, whose files take no more room than what is in them.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 ARRIVAL = "digest string, size long, doc_id long, file string, row long"
 KEY = ["digest", "size"]
@@ -49,8 +52,9 @@ def fold(spark: SparkSession, arrivals: str, state: str) -> DataFrame:
     An entry has ``digest``, ``size``, ``keeper`` (doc_id, file, row of the largest ``doc_id``) and
     ``group_size``.
     """
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         (
             spark.readStream.schema(ARRIVAL)
@@ -65,7 +69,8 @@ def fold(spark: SparkSession, arrivals: str, state: str) -> DataFrame:
             .awaitTermination()
         )
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
     entries = spark.read.format("statestore").load(state)
     keeper, count = (F.col("value")[name] for name in entries.schema["value"].dataType.names)
     return entries.select(
