@@ -1,20 +1,20 @@
 """Jaccard join of documents on word shingles, filtered under several global token orders.
 
 Two sets whose Jaccard similarity reaches a threshold must share a token among the first few of each,
-whatever order all tokens are put in. Each order puts tokens of rare kinds first and breaks ties in its
-own way, so a pair of sets that shares such a token by chance under one order seldom does under the
-next. Only sets that pass under every order are compared in full.
-
-1. A table of fixed size counts tokens by hash, which tells common from rare ones.
-2. Each set's first tokens under each order are stored; equal sets become one node.
-3. Nodes that share no first token with another node under some order are done.
-4. The rest fall into small groups that share first tokens; large groups are split into blocks, and
-   blocks are compared pairwise. A task returns only enough links to join up what it found.
+whatever order all tokens are put in. Sets that have most tokens in common share such a token under any
+order; others, that share one by chance under one order, seldom do under the next. Only sets that pass
+under every order are compared in full.
+
+1. Each set's tokens of one part of all hashes are stored; equal sets become one node.
+2. A node with more tokens of its own, that no other has, than the threshold allows for has no links.
+3. For the other nodes, full sets and their first tokens under each order are made. Nodes that share no
+   first token with another node under some order are done.
+4. The rest fall into groups that share first tokens; large groups are split into blocks, and blocks are
+   compared pairwise. A task returns only enough links to join up what it found.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -22,31 +22,31 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txsieve.llm.components import components
-from txsieve.llm.words import texts
+from txsieve.llm.words import texts, together
 from txsieve.session import new_run_dir
 from txsieve.sources.tables import table_path
 
 SHINGLE_WORDS = 3
 PERCENT = 90
 
-#: The table of token counts has 2 ** CELL_BITS cells of one byte, sent to every executor.
-CELL_BITS = 22
-BLOCK_CELLS = 1 << 16
+#: Tokens of one in so many hashes tell whether a document can have links.
+PARTS = 5
 #: Odd multipliers, one for each order of tokens.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 #: Bytes of sets that one side of a comparison may hold in a task.
 GROUP_BYTES = 32 << 20
 
-SETS = "doc_id long, n_shingles long, node binary, " + ", ".join(f"first{i} array<long>" for i in range(len(ORDERS)))
+FIRSTS = [f"first{i}" for i in range(len(ORDERS))]
+SETS = "doc_id long, n_shingles long, node binary, part array<long>"
+FULL_SETS = "node binary, tokens binary, " + ", ".join(f"{first} array<long>" for first in FIRSTS)
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
-    """Sorted 64-bit codes of the distinct shingles of ``text``, A-Z in lower case."""
+    """Sorted 64-bit tokens of the distinct shingles of ``text``, A-Z in lower case."""
     words = text.lower().split()
     if not words:
         return np.empty(0, np.uint64)
@@ -61,73 +61,42 @@ def shingle_set(text: bytes, size: int) -> np.ndarray:
     return mixed[np.r_[True, mixed[1:] != mixed[:-1]]]
 
 
-def first_tokens(tokens: np.ndarray, common: np.ndarray, order: int, percent: int) -> np.ndarray:
-    """The tokens one of which any set as similar must share, under one order: rare first, then by hash."""
+def first_tokens(tokens: np.ndarray, order: int, percent: int) -> np.ndarray:
+    """The tokens one of which any set as similar must share, under one order."""
     n = len(tokens)
     keep = n - -(-percent * n // 100) + 1
-    rank = (tokens * np.uint64(order)) >> np.uint64(8)
-    rank |= common[tokens >> np.uint64(64 - CELL_BITS)].astype(np.uint64) << np.uint64(56)
-    return tokens[np.argpartition(rank, keep - 1)[:keep]] if keep < n else tokens
-
-
-def _count(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << CELL_BITS, np.uint32)
-    for batch in batches:
-        for text in batch.column(0):
-            np.add.at(counts, shingle_set(text.as_py(), size) >> np.uint64(64 - CELL_BITS), 1)
-    if counts.any():
-        blocks = counts.reshape(-1, BLOCK_CELLS)
-        yield pa.RecordBatch.from_pydict(
-            {"block": pa.array(range(len(blocks)), pa.int32()), "counts": [zlib.compress(b.tobytes(), 1) for b in blocks]}
-        )
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = defaultdict(lambda: np.zeros(BLOCK_CELLS, np.uint64))
-    for batch in batches:
-        for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            total[block] += np.frombuffer(zlib.decompress(counts.as_py()), np.uint32)
-    if total:
-        levels = [np.minimum(8 * np.log2(x + 1.0), 255).astype(np.uint8).tobytes() for x in total.values()]
-        yield pa.RecordBatch.from_pydict({"block": pa.array(total, pa.int32()), "counts": levels})
-
-
-def common_tokens(docs: DataFrame, size: int) -> np.ndarray:
-    """For each cell of token hashes, a level that grows with the logarithm of its tokens' count."""
-    schema = "block int, counts binary"
-    partial_counts = docs.select("text").mapInArrow(partial(_count, size), schema)
-    levels = np.zeros((1 << CELL_BITS) // BLOCK_CELLS * BLOCK_CELLS, np.uint8)
-    for block, level in partial_counts.repartition("block").mapInArrow(_add_up, schema).collect():
-        levels[block * BLOCK_CELLS :][:BLOCK_CELLS] = np.frombuffer(level, np.uint8)
-    return levels
-
-
-def _sets(size: int, percent: int, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, nodes, firsts = [], [], [[] for _ in ORDERS]
-        for text in batch.column("text"):
-            tokens = shingle_set(text.as_py(), size)
-            sizes.append(len(tokens))
-            nodes.append(xxhash.xxh3_128_digest(tokens) if len(tokens) else None)
-            for first, order in zip(firsts, ORDERS):
-                first.append(first_tokens(tokens, common.value, order, percent).view(np.int64) if len(tokens) else [])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), *(pa.array(x, pa.list_(pa.int64())) for x in firsts)],
-            names=["doc_id", "n_shingles", "node", *(f"first{i}" for i in range(len(ORDERS)))],
-        )
-
-
-def _full_sets(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    if keep >= n:
+        return tokens
+    return tokens[np.argpartition(tokens * np.uint64(order), keep - 1)[:keep]]
+
+
+def _first(sets: list[np.ndarray], order: int, percent: int) -> pa.Array:
+    return pa.array([first_tokens(x, order, percent).view(np.int64) for x in sets], pa.list_(pa.int64()))
+
+
+def _nodes(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array([xxhash.xxh3_128_digest(x) if len(x) else None for x in sets], pa.binary())
+
+
+def _sets(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in together(batches):
+        sets = [shingle_set(x.as_py(), size) for x in batch.column("text")]
+        part = [x[: np.searchsorted(x, np.uint64(2**64 // PARTS))].view(np.int64) for x in sets]
+        columns = [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), _nodes(sets), pa.array(part, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "part"])
+
+
+def _full_sets(size: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in together(batches):
         sets = [shingle_set(x.as_py(), size) for x in batch.column("text")]
-        yield pa.RecordBatch.from_pydict(
-            {"node": [xxhash.xxh3_128_digest(x) for x in sets], "tokens": [x.tobytes() for x in sets]}
-        )
+        columns = [_nodes(sets), pa.array([x.tobytes() for x in sets], pa.binary())]
+        columns += [_first(sets, order, percent) for order in ORDERS]
+        yield pa.RecordBatch.from_arrays(columns, ["node", "tokens", *FIRSTS])
 
 
-def linked(sets: list[np.ndarray], sides: list[int], common: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def linked(sets: list[np.ndarray], sides: list[int], percent: int) -> list[tuple[int, int]]:
     """Pairs of similar sets that join up all that are linked, between the two sides or within the only one."""
-    orders = [[first_tokens(x, common, order, percent).tolist() for x in sets] for order in ORDERS]
+    orders = [[first_tokens(x, order, percent).tolist() for x in sets] for order in ORDERS]
     holders = [defaultdict(list) for _ in orders]
     root = list(range(len(sets)))
 
@@ -158,11 +127,11 @@ def linked(sets: list[np.ndarray], sides: list[int], common: np.ndarray, percent
     return found
 
 
-def _linker(common: Broadcast, percent: int) -> Callable[[pa.Table], pa.Table]:
+def _linker(percent: int) -> Callable[[pa.Table], pa.Table]:
     def link(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_pylist()
         sets = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("tokens")]
-        pairs = linked(sets, table.column("side").to_pylist(), common.value, percent)
+        pairs = linked(sets, table.column("side").to_pylist(), percent)
         ends = ([nodes[pair[i]] for pair in pairs] for i in (0, 1))
         return pa.table([pa.array(x, pa.binary()) for x in ends], ["a", "b"])
 
@@ -193,30 +162,32 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle_words: in
     spark = docs.sparkSession
     folder = new_run_dir(spark, "jaccard")
     rows = texts(docs)
-    common = spark.sparkContext.broadcast(common_tokens(rows, shingle_words))
-    sets = _stored(rows.mapInArrow(partial(_sets, shingle_words, percent, common), SETS), folder, "sets")
-
-    passed = _stored(_sharing(sets.where("node is not null"), "first0").distinct(), folder, "passed")
-    for i in range(1, len(ORDERS)):
-        rest = sets.join(passed.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-        ok = _sharing(rest, f"first{i}").select("node").distinct()
-        passed = _stored(passed.join(ok, "node", "left_semi"), folder, f"passed{i}")
+    sets = _stored(rows.mapInArrow(partial(_sets, shingle_words), SETS), folder, "sets")
+
+    nodes = sets.where("node is not null").withColumn("code", F.xxhash64("node"))
+    owners = nodes.select("code", F.explode("part").alias("token")).groupBy("token").agg(F.min("code").alias("code"), F.max("code").alias("other"))
+    own = owners.where("code = other").groupBy("code").agg(F.count("*").alias("own"))
+    chosen = nodes.groupBy("node", "code", "n_shingles").agg(F.min("doc_id").alias("doc_id")).join(own, "code", "left")
+    chosen = chosen.where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("n_shingles")).select("doc_id").distinct()
+    chosen = rows.join(chosen, "doc_id", "left_semi").select("text")
+    full = _stored(chosen.mapInArrow(partial(_full_sets, shingle_words, percent), FULL_SETS), folder, "full")
+    full = full.where("node is not null")
+
+    passed = _stored(_sharing(full, FIRSTS[0]).distinct(), folder, FIRSTS[0])
+    for first in FIRSTS[1:]:
+        rest = full.join(passed.select("node").distinct(), "node", "left_semi")
+        passed = _stored(passed.join(_sharing(rest, first).select("node").distinct(), "node", "left_semi"), folder, first)
     centre = passed.groupBy("token").agg(F.min("node").alias("b"))
     groups = components(passed.join(centre, "token").select(F.col("node").alias("a"), "b"))
 
-    chosen = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    chosen = chosen.join(groups, "node")
-    full = rows.join(chosen.select("doc_id").distinct(), "doc_id").select("text").mapInArrow(
-        partial(_full_sets, shingle_words), "node binary, tokens binary"
-    )
-    full = _stored(full.dropDuplicates(["node"]).join(groups, "node"), folder, "compared")
+    full = full.select("node", "tokens").join(groups, "node")
     blocks = full.groupBy("component").agg(F.ceil(F.sum(F.octet_length("tokens")) / GROUP_BYTES).alias("blocks"))
     side = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("side")
     dealt = full.join(blocks, "component").select("*", side)
     # With one block, it meets itself; with more, each meets every other one, and itself.
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     dealt = dealt.select("component", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "node", "tokens")
-    links = dealt.groupBy("component", "i", "j").applyInArrow(_linker(common, percent), "a binary, b binary")
+    links = dealt.groupBy("component", "i", "j").applyInArrow(_linker(percent), "a binary, b binary")
     joined = components(links)
 
     labelled = sets.join(joined, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("label"))

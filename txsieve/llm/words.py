@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Distinct words that a worker remembers; about 200 bytes each.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 #: Texts are taken together up to about so many bytes.
-TOGETHER_BYTES = 12 << 20
+TOGETHER_BYTES = 6 << 20
 
 
 def utf8(column: str) -> Column:
