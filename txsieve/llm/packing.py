@@ -37,15 +37,17 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 #: Words of these characters are taken apart here; all others by the tokenizer's own rules.
 PLAIN = re.compile(r"[!-&(-~ß-öø-ÿ]+")
 PLAIN_PARTS = re.compile(r"[a-z\x80-\U0010FFFF]+|[0-9]|[!-/:-`{-~]+")
-#: First bytes of combining marks, with which a letter may compose in one case only.
-MARKS = (b"\xcc", b"\xcd")
+#: How the vocabulary's special tokens start.
+SPECIAL = "<|"
+#: Where these are, case matters: special tokens, and first bytes of marks that compose with a letter in one case only.
+CASED = (SPECIAL.encode(), b"\xcc", b"\xcd")
 
 
 class WordTokenizer:
     """Token ids of single words, in the vocabulary of a lower-casing word-end BPE tokenizer file.
 
     The tokenizer drops white space and never joins what stands on both sides of it, so a text's ids
-    are those of its words. Strings of special tokens in a text count as ordinary text.
+    are those of its words. A special token's string in a text stands for that token.
     """
 
     def __init__(self, file: str):
@@ -53,7 +55,6 @@ class WordTokenizer:
         from tokenizers import Tokenizer, models, pre_tokenizers
 
         self.whole = Tokenizer.from_file(file)
-        self.whole.encode_special_tokens = True
         with open(file, encoding="utf-8") as f:
             model = json.load(f)["model"]
         # The same model without its own cache, which costs more than it saves on words that are new.
@@ -70,6 +71,8 @@ class WordTokenizer:
         return [array("I", self.ids(w.decode("utf-8", "replace"))).tobytes() for w in words]
 
     def ids(self, word: str) -> list[int]:
+        if SPECIAL in word:
+            return self.whole.encode(word, add_special_tokens=False).ids
         if word.isascii():
             if "'" not in word and word.isprintable():
                 return [t.id for x in PLAIN_PARTS.findall(word.lower()) for t in self.merges.tokenize(x)]
@@ -159,7 +162,7 @@ def _pack(make: Callable[[], WordTokenizer], length: int, batches: Iterator[pa.R
     size = 0
     for batch in together(batches):
         data = batch.column("text")
-        ids, ends = tokens.of(Words.of(data, lower=not any(x in data.buffers()[2].to_pybytes() for x in MARKS)))
+        ids, ends = tokens.of(Words.of(data, lower=not any(x in data.buffers()[2].to_pybytes() for x in CASED)))
         whole = []
         for doc_id, start, end in zip(batch.column("doc_id").to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):
             key, own = next(keys), np.append(ids[start:end], np.uint32(END_ID))
