@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from txsieve.llm.words import WordCodes, Words, texts, together
 from txsieve.sources.tables import table_path
 
-#: By language: least and most characters per token. Others get the widest band.
-FERTILITY_BANDS = {"en": (2.15, 2.48), "de": (2.18, 2.48), "fr": (1.92, 2.20), "es": (1.88, 2.15)}
+#: By language: least and most characters per token. Prose has 3 to 5, texts of rare words somewhat over the least.
+FERTILITY_BANDS = {"en": (2.15, 8.0), "de": (2.18, 8.0), "fr": (1.92, 8.0), "es": (1.88, 8.0)}
 OTHER_BAND = (1.2, 8.0)
 #: A text of n tokens may miss its band by this over the square root of n: short texts vary more.
 SLACK = 1.5
