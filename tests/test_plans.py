@@ -37,7 +37,8 @@ def test_review_sample_limits_groups_before_the_shuffle(spark, sf001):
     assert plan.count("WindowGroupLimit") >= 2
 
 
-def test_payload_parsed_once_per_scan(spark, sf001):
-    plan = plan_text(log_jobs.route_valid_job(spark, sf001))
-    scans = plan.count("FileScan parquet")
-    assert plan.count("from_json(") <= scans
+@pytest.mark.parametrize("job", [log_jobs.route_valid_job, log_jobs.batch_counts], ids=["route_valid", "batch_counts"])
+def test_log_is_read_and_parsed_once(spark, sf001, job):
+    plan = plan_text(job(spark, sf001))
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("from_json(") == 1

@@ -38,21 +38,32 @@ def parse_event_time(c: str | Column) -> Column:
     return F.when(shaped, F.try_to_timestamp(F.upper(text), F.lit(EVENT_TIME_PATTERN)))
 
 
-CORRUPT_FIELD = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(list(TRANSACTION_SCHEMA.fields) + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
+# A mark put behind the text: it is only read as the second of two elements if the text is one whole value.
+_END = "_end_of_text"
+_PARSE_SCHEMA = T.ArrayType(T.StructType([*TRANSACTION_SCHEMA.fields, T.StructField(_END, T.IntegerType(), True)]))
+# Names that some JSON readers take for numbers although they are quoted.
+_QUOTED_NUMBER = r'"amount"\s*:\s*"'
 
 
 def parse_transaction(raw: str | Column) -> Column:
-    """Struct of the payload fields read from JSON text, plus a corrupt-record field.
+    """Struct of the payload fields read from JSON text; NULL unless the text is one whole JSON object.
 
-    Names are case-sensitive; a JSON number in a text field keeps its text, an
-    amount that is not a JSON number is NULL (NaN is a number), and text that is
-    not a JSON object gives NULL fields with the text in ``_corrupt_record``.
+    Names are case-sensitive; a JSON number in a text field keeps its text, and an
+    amount that is not a JSON number is NULL (a bare NaN is a number, a quoted one is not).
     """
-    return F.from_json(_col(raw), _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    text = _col(raw)
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]'))
+    parsed = F.from_json(marked, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
+    def fields(values: Column) -> Column:
+        first = F.get(values, F.lit(0))
+        whole = (F.size(values) == 2) & (F.get(values, F.lit(1)).getField(_END) == 1) & first.isNotNull()
+        amount = first.getField("amount")
+        quoted = (F.isnan(amount) | (F.abs(amount) == float("inf"))) & text.rlike(_QUOTED_NUMBER)
+        return F.when(whole, first.dropFields(_END).withField("amount", F.when(~F.coalesce(quoted, F.lit(False)), amount)))
 
-_OBJECT_PROBE = T.StructType([T.StructField("user_id", T.StringType(), True), T.StructField(CORRUPT_FIELD, T.StringType(), True)])
+    # The lambda lets the parsed array be named without parsing again for each use.
+    return F.get(F.transform(F.array(parsed), fields), F.lit(0))
 
 
 def parse_once(parsed: Column) -> Column:
@@ -67,17 +78,10 @@ def parse_once(parsed: Column) -> Column:
     return F.explode(F.array(parsed))
 
 
-def is_json_object(raw: str | Column) -> Column:
-    """True when ``raw`` is one complete JSON object (never NULL).
-
-    The text is parsed against a probe schema whose only field is text, so no
-    field can fail conversion: the corrupt-record field is then set exactly for
-    broken text, arrays, scalars and ``null``, and empty text parses to NULL.
-    """
-    text = _col(raw)
-    probe = F.from_json(text, _OBJECT_PROBE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
-    whole = probe.isNotNull() & probe.getField(CORRUPT_FIELD).isNull() & text.rlike(r"\}\s*$")
-    return F.coalesce(whole, F.lit(False))
+def utc_text(ts: str | Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of an instant in UTC, whatever the session zone."""
+    since = F.make_dt_interval(secs=F.unix_seconds(_col(ts)).cast("decimal(18,6)"))
+    return F.substring((F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since).cast("string"), 1, 19)
 
 
 def batch_of(ts: str | Column, seconds: int) -> Column:

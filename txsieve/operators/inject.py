@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txsieve.constants import BAD_SOURCES, NOT_A_TIMESTAMP
-from txsieve.functions.payload import parse_event_time
+from txsieve.functions.payload import parse_event_time, utc_text
 
 # Resolution of the selection draw: a row is picked when its draw < fraction * SCALE.
 SCALE = 1 << 30
@@ -57,9 +57,9 @@ def bad_timestamp(df: DataFrame, fraction: float = 0.1, seed: int = 7, clock: st
     """
     instant = F.coalesce(parse_event_time("timestamp"), F.col(clock))
     forms = F.array(
-        F.date_format(instant, "dd-MM-yyyy HH:mm:ss"),
+        F.regexp_replace(utc_text(instant), r"^(\d+)-(\d+)-(\d+)", "$3-$2-$1"),
         F.lit(NOT_A_TIMESTAMP),
-        F.date_format(instant, "yyyy/MM/dd HH:mm:ss"),
+        F.translate(utc_text(instant), "-", "/"),
         F.unix_seconds(instant).cast("string"),
         F.lit(""),
     )
@@ -84,9 +84,9 @@ def late(df: DataFrame, fraction: float = 0.1, seed: int = 7, minutes: tuple[int
     back = uniform_int(seed, "late_minutes", minutes[0], minutes[1])
     moved = F.timestamp_seconds(F.unix_seconds(t) - back * 60)
     text = F.concat(
-        F.date_format(moved, "yyyy-MM-dd"),
+        F.substring(utc_text(moved), 1, 10),
         F.substring("timestamp", 11, 1),
-        F.date_format(moved, "HH:mm:ss"),
+        F.substring(utc_text(moved), 12, 8),
         F.substring("timestamp", 20, 1),
     )
     pick = t.isNotNull() & selected(seed, "late", fraction)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txsieve.constants import WINDOW_DURATION
+from txsieve.functions.payload import utc_text
 from txsieve.operators.running import prefix_sum
 
 
@@ -104,12 +105,12 @@ def grand_running_total(partials: DataFrame) -> DataFrame:
 def window_report(totals: DataFrame) -> DataFrame:
     """Display form of window totals, ordered by window start.
 
-    Bounds to the second in the session zone (UTC); numbers with comma
+    Bounds to the second in UTC; numbers with comma
     thousands separators; amounts rounded half to even to a whole number.
     """
     return totals.orderBy("window_start").select(
-        F.date_format("window_start", "yyyy-MM-dd HH:mm:ss").alias("window_start_text"),
-        F.date_format("window_end", "yyyy-MM-dd HH:mm:ss").alias("window_end_text"),
+        utc_text("window_start").alias("window_start_text"),
+        utc_text("window_end").alias("window_end_text"),
         F.format_number(F.col("trx_count"), 0).alias("count_text"),
         F.format_number(F.bround("total_amount", 0), 0).alias("amount_text"),
     )

@@ -88,7 +88,7 @@ def amount_anomaly_model(classified: DataFrame, prior_weight: float = 5.0, thres
     hour of day), which is small next to the records; the records are read
     once more to be scored.
     """
-    acc = accepted(classified).withColumn("_x", F.log10("amount")).withColumn("_hour", F.hour("event_time"))
+    acc = accepted(classified).withColumn("_x", F.log10("amount")).withColumn("_hour", F.pmod(F.floor(F.unix_seconds("event_time") / 3600), F.lit(24)).cast("int"))
     cells = acc.groupBy("user_id", "source", "_hour").agg(
         F.count("*").alias("_n"), F.sum("_x").alias("_sx"), F.sum(F.col("_x") * F.col("_x")).alias("_sxx")
     )

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from txsieve.constants import BATCH_SECONDS, CLASSIFIED_COLUMNS, LATE_TOLERANCE_SECONDS, PAYLOAD_FIELDS
 from txsieve.functions.payload import (
     batch_of,
-    is_json_object,
     parse_event_time,
     parse_once,
     parse_transaction,
@@ -69,7 +68,7 @@ def parse_payload(decoded: DataFrame, raw: str = "raw_json", with_malformed: boo
     staged = decoded.select("*", parse_once(parse_transaction(raw)).alias("_payload"))
     cols = [F.col("_payload").getField(f).alias(f) for f in PAYLOAD_FIELDS]
     if with_malformed:
-        cols.append((~is_json_object(raw)).alias("malformed"))
+        cols.append(F.col("_payload").isNull().alias("malformed"))
     return staged.select(*cols, *decoded.columns)
 
 
@@ -81,7 +80,7 @@ def batch_end(batch: Column, seconds: int) -> Column:
     return F.timestamp_seconds((batch + 1) * seconds)
 
 
-def classify_payloads(parsed: DataFrame, opts: ClassifyOptions = ClassifyOptions()) -> DataFrame:
+def classify_payloads(parsed: DataFrame, opts: ClassifyOptions = ClassifyOptions(), flag_all: bool = False) -> DataFrame:
     """Validate, tag late and duplicate rows of parsed payloads that carry broker lineage."""
     df = with_event_time(parsed).withColumn("batch_id", batch_of("kafka_timestamp", opts.batch_seconds))
     df = validate(df, transaction_rules(opts.reject_null_source, opts.malformed_rule))
@@ -94,13 +93,13 @@ def classify_payloads(parsed: DataFrame, opts: ClassifyOptions = ClassifyOptions
     elif opts.clock != "none":
         raise ValueError(f"unknown clock {opts.clock!r}")
     scope = ("batch_id",) if opts.dedup_scope == "batch" else ()
-    return mark_duplicates(df, scope=scope, rank_valid_only=opts.rank_valid_only)
+    return mark_duplicates(df, scope=scope, rank_valid_only=opts.rank_valid_only, flag_all=flag_all)
 
 
 def classify(log: DataFrame, opts: ClassifyOptions = ClassifyOptions(), extra: tuple[str, ...] = ()) -> DataFrame:
     """Broker log records to classified records (the 11 columns), plus ``batch_id`` and ``extra``."""
     parsed = parse_payload(decode_envelope(log), with_malformed=opts.malformed_rule)
-    return classify_payloads(parsed, opts).select(*CLASSIFIED_COLUMNS, "batch_id", *extra)
+    return classify_payloads(parsed, opts, flag_all="is_duplicate" in extra).select(*CLASSIFIED_COLUMNS, "batch_id", *extra)
 
 
 def route_valid(classified: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from txsieve.plans.classify import ClassifyOptions, classify
 from txsieve.session import new_run_dir
 from txsieve.sources.sinks import (
     BLOCK_BATCHES,
+    PARTIALS,
     VALID,
     decode_messages,
     read_messages,
@@ -78,7 +79,7 @@ def read_classified(spark: SparkSession, paths: ReplayPaths) -> DataFrame:
 
 
 def read_partials(spark: SparkSession, paths: ReplayPaths) -> DataFrame:
-    return spark.read.parquet(paths.partials).drop("batch_block")
+    return spark.read.schema(PARTIALS).parquet(paths.partials).drop("batch_block")
 
 
 def replay_run(spark: SparkSession, log: DataFrame, job: str, opts: ClassifyOptions = ClassifyOptions()) -> ReplayPaths:
