@@ -187,8 +187,6 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle_words: in
     # With one block, it meets itself; with more, each meets every other one, and itself.
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     dealt = dealt.select("component", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "node", "tokens")
-    # A given number of partitions stays: by their few bytes, Spark would merge them into too few tasks.
-    dealt = dealt.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "component", "i", "j")
     links = dealt.groupBy("component", "i", "j").applyInArrow(_linker(percent), "a binary, b binary")
     joined = components(links)
 
