@@ -12,6 +12,9 @@ from txsieve.operators.running import running_sums
 # Order of a user's records: event time, then arrival (broker time, partition, offset).
 USER_ORDER = ["event_time", "kafka_timestamp", "kafka_partition", "kafka_offset"]
 
+#: Width of a block of amounts that one task counts up.
+MEDIAN_BLOCK = 100_000
+
 
 def user_running_totals(classified: DataFrame) -> DataFrame:
     """Position and running accepted amount of each user's records in event-time order.
@@ -28,26 +31,39 @@ def user_running_totals(classified: DataFrame) -> DataFrame:
 def user_sessions(classified: DataFrame, gap_minutes: int = 10) -> DataFrame:
     """Activity sessions per user: a new session starts after more than ``gap_minutes`` of silence.
 
-    Spark's session window joins records closer than its gap; widening the gap
-    by one microsecond makes a gap of exactly ``gap_minutes`` stay in one
-    session, and the end is reported as last event time + ``gap_minutes``.
+    Records of one stretch of ``gap_minutes`` always share a session, so each user's stretches are summed
+    up first, within the tasks that read them. What is then put in order has a few rows an hour for each
+    user, however many records one sends.
     """
-    gap_us = gap_minutes * 60 * 1_000_000
-    sess = F.session_window("event_time", f"{gap_us + 1} microseconds")
-    g = (
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes), F.lit(0))
+    stretch = F.floor(F.unix_seconds("event_time") / (60 * gap_minutes))
+    sums = [F.sum("trx_count").alias("trx_count"), F.sum("total_amount").alias("total_amount")]
+    stretches = (
         accepted(classified)
-        .groupBy("user_id", sess.alias("s"))
-        .agg(F.count("*").alias("trx_count"), F.sum("amount").alias("total_amount"), F.max("event_time").alias("_last"))
-    )
-    end = F.col("_last") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes), F.lit(0))
-    return g.select(
-        "user_id", F.col("s.start").alias("session_start"), end.alias("session_end"), "trx_count", "total_amount"
+        .groupBy("user_id", stretch.alias("stretch"))
+        .agg(
+            F.min("event_time").alias("first"),
+            F.max("event_time").alias("last"),
+            F.count("*").alias("trx_count"),
+            F.sum("amount").alias("total_amount"),
+        )
     )
+    in_order = Window.partitionBy("user_id").orderBy("stretch")
+    starts = F.coalesce(F.col("first") > F.lag("last").over(in_order) + gap, F.lit(True))
+    numbered = stretches.withColumn("starts", starts).withColumn("session", F.sum(F.col("starts").cast("int")).over(in_order))
+    sessions = numbered.groupBy("user_id", "session").agg(F.min("first").alias("session_start"), F.max("last").alias("last"), *sums)
+    return sessions.select("user_id", "session_start", (F.col("last") + gap).alias("session_end"), "trx_count", "total_amount")
 
 
-def lower_median(c: str) -> F.Column:
-    """Exact median taken as the value at position ceil(n/2) of the sorted values."""
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {c})")
+def _lower_medians(counts: DataFrame, value: str, out: str) -> DataFrame:
+    """Exact median of ``value`` per user, at position ceil(n/2), from the ``records`` that have each value.
+
+    Values are counted up in blocks, so a user with very many different ones is spread over tasks.
+    """
+    block = F.floor(F.col(value) / MEDIAN_BLOCK)
+    upto = running_sums(counts, ["user_id"], block, [value], {"upto": F.col("records")})
+    total = counts.groupBy("user_id").agg(F.sum("records").alias("total"))
+    return upto.join(total, "user_id").where("2 * upto >= total").groupBy("user_id").agg(F.min(value).alias(out))
 
 
 def user_amount_outliers(classified: DataFrame, min_records: int = 20, k: float = 5.0) -> DataFrame:
@@ -57,13 +73,15 @@ def user_amount_outliers(classified: DataFrame, min_records: int = 20, k: float
     record is flagged when amount > median + k * MAD and amount > median.
     """
     acc = accepted(classified).select("kafka_partition", "kafka_offset", "user_id", "amount")
-    med = acc.groupBy("user_id").agg(F.count("*").alias("_n"), lower_median("amount").alias("user_median"))
-    med = med.filter(F.col("_n") >= min_records).drop("_n")
-    dev = acc.join(med, "user_id").withColumn("_dev", F.abs(F.col("amount") - F.col("user_median")))
-    mad = dev.groupBy("user_id").agg(lower_median("_dev").alias("user_mad"))
-    out = dev.join(mad, "user_id")
+    counts = acc.groupBy("user_id", "amount").agg(F.count("*").alias("records"))
+    judged = counts.groupBy("user_id").agg(F.sum("records").alias("n")).where(F.col("n") >= min_records).select("user_id")
+    counts = counts.join(judged, "user_id")
+    med = _lower_medians(counts, "amount", "user_median")
+    apart = counts.join(med, "user_id").withColumn("apart", F.abs(F.col("amount") - F.col("user_median")))
+    apart = apart.groupBy("user_id", "apart").agg(F.sum("records").alias("records"))
+    usual = med.join(_lower_medians(apart, "apart", "user_mad"), "user_id")
     far = (F.col("amount") > F.col("user_median") + k * F.col("user_mad")) & (F.col("amount") > F.col("user_median"))
-    return out.filter(far).select("kafka_partition", "kafka_offset", "user_id", "amount", "user_median", "user_mad")
+    return acc.join(usual, "user_id").filter(far).select("kafka_partition", "kafka_offset", "user_id", "amount", "user_median", "user_mad")
 
 
 def _moments(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from txsieve.constants import CLASSIFIED_COLUMNS, CLASSIFIED_SCHEMA, DUPLICATE_EVENT
 from txsieve.operators.lateness import mark_late, reject_still_valid
-from txsieve.operators.metrics import tumbling_totals
+from txsieve.operators.metrics import tumbling_totals, window_running_totals
 from txsieve.operators.rules import transaction_rules, validate
 from txsieve.plans.classify import decode_envelope, parse_payload, with_event_time
 from txsieve.sources.sinks import JSON_OPTIONS
@@ -223,6 +223,20 @@ def final_records(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     return msgs.select(*[parsed.getField(c).alias(c) for c in CLASSIFIED_COLUMNS])
 
 
+def running_totals(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """Each window's count and amount accumulated over micro-batches, rebuilt from the stored partials.
+
+    What later batches took back is taken off from then on.
+    """
+    if not _exists(spark, layout.partials):
+        return spark.createDataFrame([], "window_start timestamp, batch_id long, running_count long, running_amount double")
+    partials = spark.read.option("basePath", layout.partials).parquet(layout.partials)
+    partials = partials.groupBy("window_start", F.col("batch_id").cast("long").alias("batch_id")).agg(
+        F.sum("trx_count").alias("trx_count"), F.sum("total_amount").alias("total_amount")
+    )
+    return window_running_totals(partials)
+
+
 def start_validation_stream(
     log_stream: DataFrame,
     layout: StreamLayout,
