@@ -26,8 +26,8 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares nine tenths of its shingles."""
-    return jaccard_join.drop_similar(docs)
+    """One document of each group that shares four fifths of its five-word shingles."""
+    return jaccard_join.drop_similar(docs, percent=80, shingle_words=5)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

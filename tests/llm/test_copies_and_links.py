@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpora import ODD_TEXTS, corpus
+from corpus_pipeline import near_dedup
 from txsieve.llm.components import components
 from txsieve.llm.exact_copies import drop_copies, mark_copies, sha256
 from txsieve.llm.jaccard_join import drop_similar, similar_documents
@@ -53,8 +54,8 @@ def shingles(text, size=3):
     return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} if words else set()
 
 
-def brute_groups(texts, percent=90):
-    sets, group = [shingles(t) for t in texts], list(range(len(texts)))
+def brute_groups(texts, percent=90, size=3):
+    sets, group = [shingles(t, size) for t in texts], list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
@@ -91,6 +92,14 @@ def test_first_of_a_group_stays(spark):
     assert {r.doc_id for r in kept.collect()} == {g for _, g in brute_groups(texts).values()}
 
 
+@pytest.mark.parametrize("seed", [3, 4])
+def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark, seed):
+    texts = [*ODD_TEXTS, *varied_texts(seed)]
+    first = {g for _, g in brute_groups(texts, 80, 5).values()}
+    assert first != {g for _, g in brute_groups(texts).values()}
+    assert {r.doc_id for r in near_dedup(spark, corpus(spark, texts), "").collect()} == first
+
+
 def test_no_documents(spark):
     none = corpus(spark, ["x"]).where("false")
     assert mark_copies(none).count() == drop_copies(none).count() == 0

@@ -33,8 +33,9 @@ from txsieve.sources.tables import table_path
 SHINGLE_WORDS = 3
 PERCENT = 90
 
-#: Tokens of one in so many hashes tell whether a document can have links.
-PARTS = 5
+#: Whether a document can have links is told from its tokens in a part of all hashes. The part's percentage is so
+#: much above the share of own tokens that links allow for, so that few documents without links pass.
+PART_MARGIN = 10
 #: Odd multipliers, one for each order of tokens.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 #: Bytes of sets that one side of a comparison may hold in a task.
@@ -78,10 +79,11 @@ def _nodes(sets: list[np.ndarray]) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(x) if len(x) else None for x in sets], pa.binary())
 
 
-def _sets(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(size: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    end = np.uint64(2**64 * min(100 - percent + PART_MARGIN, 100) // 100 - 1)
     for batch in together(batches):
         sets = [shingle_set(x.as_py(), size) for x in batch.column("text")]
-        part = [x[: np.searchsorted(x, np.uint64(2**64 // PARTS))].view(np.int64) for x in sets]
+        part = [x[: np.searchsorted(x, end)].view(np.int64) for x in sets]
         columns = [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), _nodes(sets), pa.array(part, pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "part"])
 
@@ -162,7 +164,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle_words: in
     spark = docs.sparkSession
     folder = new_run_dir(spark, "jaccard")
     rows = texts(docs)
-    sets = _stored(rows.mapInArrow(partial(_sets, shingle_words), SETS), folder, "sets")
+    sets = _stored(rows.mapInArrow(partial(_sets, shingle_words, percent), SETS), folder, "sets")
 
     nodes = sets.where("node is not null").withColumn("code", F.xxhash64("node"))
     owners = nodes.select("code", F.explode("part").alias("token")).groupBy("token").agg(F.min("code").alias("code"), F.max("code").alias("other"))
@@ -200,11 +202,12 @@ def jaccard_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_documents(spark.read.parquet(table_path(data_dir, "documents")))
 
 
-def drop_similar(docs: DataFrame) -> DataFrame:
+def drop_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The rows of ``docs`` without those that are linked with a smaller ``doc_id``; one of each group stays.
 
+    Documents are linked as in :func:`similar_documents`.
     Rows that share a ``doc_id`` stay or go together: they stay if one of them does.
     """
-    found = similar_documents(docs)
+    found = similar_documents(docs, percent, shingle_words)
     ids = found.groupBy("doc_id").agg(F.max(F.col("component_id") == F.col("doc_id")).alias("stays"))
     return docs.join(ids.where("not stays").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
