@@ -30,6 +30,8 @@ MOST_BYTES = 0.5
 #: Least entropy of the tokens over that of as many different ones. It is judged from LEAST_TOKENS on.
 LEAST_ENTROPY = 0.48
 LEAST_TOKENS = 50
+#: Entropy is the mean over windows of so many tokens: that of a whole text falls behind as the text grows.
+ENTROPY_WINDOW = 512
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -69,6 +71,19 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def token_entropy(ids: np.ndarray) -> float:
+    """Entropy over that of as many different tokens, on average over equal windows that cover ``ids``."""
+    size = min(len(ids), ENTROPY_WINDOW)
+    if size < 2:
+        return 1.0
+    starts = np.append(np.arange(0, len(ids) - size, size), len(ids) - size)
+    ordered = np.sort(ids[starts[:, None] + np.arange(size)], axis=1)
+    first = np.ones(ordered.shape, bool)
+    first[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
+    counts = np.diff(np.append(np.flatnonzero(first), first.size))
+    return 1 - float((counts * np.log2(counts)).sum() / (first.size * np.log2(size)))
+
+
 class Judge:
     """Measures texts with the SentencePiece vocabulary in ``model_file``; one for each worker."""
 
@@ -100,11 +115,9 @@ class Judge:
         base = (n, chars, sum(map(text.count, map(bytes, zip(SYMBOLS)))), repeated_lines(text), repeats, failed)
         if not n:
             return *base, False, None, None, None
-        counts = np.bincount(ids, minlength=len(self.is_byte))
-        total = int(counts.sum())
-        byte_share = float(counts[self.is_byte].sum() / total)
-        shares = counts[counts > 0] / total
-        entropy = float(-(shares * np.log2(shares)).sum() / np.log2(total)) if total > 1 else 1.0
+        total = len(ids)
+        byte_share = float(self.is_byte[ids].mean())
+        entropy = token_entropy(ids)
         low, high = FERTILITY_BANDS.get(lang, OTHER_BAND)
         slack = SLACK / total**0.5
         good = (
