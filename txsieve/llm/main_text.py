@@ -2,9 +2,9 @@
 
 A page is a row of blocks, each under a path of tags. Articles put long, punctuated blocks under few
 paths; menus and footers put short ones under others. For each path, text length and punctuation per
-block are taken together, smoothed over the page, fused and held against a threshold. The element that
-holds most of the text so chosen is the article; its other blocks belong to it unless they are marked
-as something else.
+block are taken together, smoothed over the page, fused and held against a threshold. The innermost
+element around all blocks so chosen is the article, or the one around it if that is only a part, such as
+a list; its other blocks belong to it unless they are marked as something else.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ VOID = {"hr"}
 #: Open elements that end where another begins, if no element of HOLDERS is in between. All others end a paragraph.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDERS = BLOCKS - set(ENDS)
+#: Elements that are parts of an article, never all of it, and those that hold it whole.
+PARTS = set("blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre section summary table tbody tfoot thead tr ul".split())
+WHOLE = {"article", "main"}
 #: Elements that aren't part of an article, and words in class, id or role of others that aren't.
 OTHER_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "fieldset"}
 OTHER_WORDS = re.compile(
@@ -53,8 +56,6 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，！？]")
 OWN_WEIGHT = 0.6
 #: Paths are chosen from this share of the page's mean score on.
 LEAST_SCORE = 0.5
-#: Share of the chosen text that the article's element must hold.
-MOST_TEXT = 0.7
 
 
 class Block(NamedTuple):
@@ -124,6 +125,19 @@ def scores(page: list[Block]) -> list[float]:
     return [OWN_WEIGHT * own + (1 - OWN_WEIGHT) * side for own, side in zip(raw, sides)]
 
 
+def article_element(chosen: list[Block]) -> int:
+    """Number of the innermost element that holds the ``chosen`` blocks and isn't a mere part of an article; 0 is the page."""
+    around = [(name, own[0]) for name, *own in zip(chosen[0].path, *(b.elements for b in chosen)) if len(set(own)) == 1]
+    whole = next((i for i in range(len(around) - 1, -1, -1) if around[i][0] in WHOLE), None)
+    if whole is not None:
+        return around[whole][1]
+    if len(chosen) == 1 and around:
+        around.pop()  # a single block stands for the element around it
+    while around and around[-1][0] in PARTS:
+        around.pop()
+    return around[-1][1] if around else 0
+
+
 def main_text(page: str) -> str:
     """The article of an HTML page: its blocks in order, one a line. Empty if there is none."""
     page = blocks(page)
@@ -132,16 +146,7 @@ def main_text(page: str) -> str:
         return ""
     least = LEAST_SCORE * sum(score) / len(score)
     chosen = {b.path for b, x in zip(page, score) if x >= least and not b.other}
-    size = Counter()
-    for b in page:
-        if b.path in chosen and not b.other:
-            size.update({element: len(b.text) for element in b.elements})
-            size[0] += len(b.text)
-    # The innermost element with most of the text; elements are numbered from the outside in.
-    article = max((e for e, n in size.items() if n >= MOST_TEXT * size[0]), default=0)
-    parent = next((b.elements[: b.elements.index(article)] for b in page if article in b.elements), ())
-    if article and sum(article in b.elements for b in page) == 1 and parent:
-        article = parent[-1]  # a single block stands for the element around it
+    article = article_element([b for b in page if b.path in chosen and not b.other])
     inside = (b for b in page if not b.other and (not article or article in b.elements))
     return "\n".join(b.text for b in inside if b.linked < len(b.text) / 2 or b.path in chosen)
 
