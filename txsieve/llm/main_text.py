@@ -49,6 +49,8 @@ OTHER_WORDS = re.compile(
     r"|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-]|\d)",
     re.IGNORECASE,
 )
+#: Elements around a whole page or article: such words in their names tell of what is inside or beside it.
+PAGE_TAGS = {"html", "body", *WHOLE}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？]")
 
@@ -71,6 +73,7 @@ def blocks(page: str) -> list[Block]:
     found, pending, linked = [], [], 0
     stack: list[tuple[str, int, bool]] = []
     in_link, numbers = False, 0
+    named: set[int] = set()
 
     def finish() -> None:
         nonlocal linked
@@ -108,10 +111,25 @@ def blocks(page: str) -> list[Block]:
                 close(ENDS.get(name, {"p"}), until=HOLDERS)
                 marks = " ".join("".join(x) for x in NAMED.findall(tag["attributes"]))
                 numbers += 1
-                stack.append((name, numbers, name in OTHER_TAGS or bool(OTHER_WORDS.search(marks))))
+                stack.append((name, numbers, name in OTHER_TAGS))
+                if name not in PAGE_TAGS and OTHER_WORDS.search(marks):
+                    named.add(numbers)
     pending.append(page[at:])
     finish()
-    return found
+    named -= wrappers(found, named)
+    return [b._replace(other=b.other or not named.isdisjoint(b.elements)) for b in found] if named else found
+
+
+def wrappers(page: list[Block], named: set[int]) -> set[int]:
+    """Those of the ``named`` elements that hold most of the page's punctuated text, in more than one block."""
+    size, count, total = Counter(), Counter(), 0
+    for b in page if named else ():
+        if not b.other and PUNCTUATION.search(b.text):
+            inside = named.intersection(b.elements)
+            size.update(dict.fromkeys(inside, len(b.text) - b.linked))
+            count.update(inside)
+            total += len(b.text) - b.linked
+    return {e for e, n in size.items() if 2 * n > total and count[e] > 1}
 
 
 def scores(page: list[Block]) -> list[float]:
