@@ -26,6 +26,8 @@ from txsieve.session import new_run_dir
 from txsieve.sources.tables import table_path
 
 BUCKETS = 10_000
+#: Texts whose n-grams share a table have up to about so many bytes; each takes about forty times its size.
+TABLE_BYTES = 2 << 20
 #: Gains and scores are whole thousandths.
 SCALE = 1000
 SHARE_PERCENT = 25
@@ -95,7 +97,7 @@ class Grams:
 
 def _count(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(buckets, np.int64)
-    for batch in together(batches):
+    for batch in together(batches, most=TABLE_BYTES):
         grams = Grams(batch.column("text").to_pylist(), buckets)
         np.add.at(total, grams.bucket, grams.count)
     used = np.flatnonzero(total)
@@ -119,7 +121,7 @@ def bucket_gains(source: list[int], target: list[int]) -> list[int]:
 
 def _weigh(gains: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     gain = np.array(gains, np.int64)
-    for batch in together(batches):
+    for batch in together(batches, most=TABLE_BYTES):
         grams = Grams(batch.column("text").to_pylist(), len(gains))
         features, total = np.bincount(grams.text, minlength=batch.num_rows), np.zeros(batch.num_rows, np.int64)
         np.add.at(total, grams.text, gain[grams.bucket][grams.slot])

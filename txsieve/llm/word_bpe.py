@@ -27,6 +27,8 @@ from txsieve.sources.tables import table_path
 WORD_END = "\n"
 #: Stands between words that are normalised together.
 BETWEEN = "\x01"
+#: From so many characters on, the next merge of a word is kept in a heap.
+LONG_WORD = 100
 #: Later than any merge.
 NEVER = np.int64(1) << 40
 
@@ -73,13 +75,15 @@ class WordBpe:
         self.pairs, self.pair_times = pairs[np.argsort(pairs[:, 0])].T
         self.longest = {}
         for token in self.ids:
-            self.longest[token[0]] = max(self.longest.get(token[0], 0), len(token))
+            self.longest[token[:3]] = max(self.longest.get(token[:3], 0), len(token))
+        split = content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.ascii_parts = re.compile(split.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
 
     def proposed(self, word: str) -> list[int]:
         """The longest token at each place of ``word``, one after another."""
         found, at = [], 0
         while at < len(word):
-            end = min(len(word), at + self.longest[word[at]])
+            end = min(len(word), at + self.longest.get(word[at : at + 3], 2))
             while end == len(word) - 1 or (token := self.ids.get(word[at:end])) is None:  # the end goes with the last character
                 end -= 1
             found.append(token)
@@ -111,6 +115,22 @@ class WordBpe:
     def merged(self, word: str) -> list[int]:
         """The tokens of ``word`` by merging, the earliest merge first and further left before right."""
         tokens = [self.ids[x] for x in word[:-2]] + [self.ids[word[-2:]]]
+        if len(tokens) > LONG_WORD:
+            return self._merged_long(tokens)
+        never, merge = (NEVER, -1), self.merges.get
+        found = [merge(pair, never) for pair in zip(tokens, tokens[1:])]
+        while found and (best := min(found)) is not never:
+            i = found.index(best)
+            tokens[i : i + 2] = [best[1]]
+            del found[i]
+            if i:
+                found[i - 1] = merge((tokens[i - 1], tokens[i]), never)
+            if i < len(found):
+                found[i] = merge((tokens[i], tokens[i + 1]), never)
+        return tokens
+
+    def _merged_long(self, tokens: list[int]) -> list[int]:
+        """As :meth:`merged`, in time that grows little faster than the word."""
         after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
         waiting = []
 
@@ -133,7 +153,8 @@ class WordBpe:
 
     def parts(self, words: list[str]) -> Iterator[list[str | int]]:
         """For each of ``words``, the normalised pieces that are encoded one by one; special tokens as their ids."""
-        plain = [w for w in words if BETWEEN not in w and not self.specials.search(w)]
+        alone = [BETWEEN in w or self.specials.search(w) is not None for w in words]
+        plain = [w for w, single in zip(words, alone) if not single and not (w.isascii() and w.isprintable())]
         pieces, own = [], []
         between = self.split(BETWEEN)[0][0]
         for piece, _ in self.split(self.normalize(f" {BETWEEN} ".join([*plain, ""]))) if plain else ():
@@ -143,9 +164,9 @@ class WordBpe:
             else:
                 own.append(piece)
         together = iter(pieces)
-        for word in words:
-            if BETWEEN not in word and not self.specials.search(word):
-                yield next(together)
+        for word, single in zip(words, alone):
+            if not single:
+                yield self.ascii_parts.findall(word.lower()) if word.isascii() and word.isprintable() else next(together)
             else:
                 yield [x for part in self.specials.split(word) for x in self._single(part)]
 

@@ -31,11 +31,13 @@ def texts(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"), *columns)
 
 
-def together(batches: Iterator[pa.RecordBatch], column: str | int = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices of at most about ``TOGETHER_BYTES`` of text."""
+def together(
+    batches: Iterator[pa.RecordBatch], column: str | int = "text", most: int = TOGETHER_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of at most about ``most`` bytes of text."""
     for batch in batches:
         size = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(size, dtype=np.int64) // TOGETHER_BYTES
+        part = np.cumsum(size, dtype=np.int64) // most
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
         for start, stop in zip(cuts, cuts[1:]):
             if stop > start:
