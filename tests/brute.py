@@ -115,3 +115,24 @@ def classify_log(path: str, scope: str = "batch", clock: str = "broker", rank_va
         row["is_valid"] = row["error_reason"] is None
         out[(row["kafka_partition"], row["kafka_offset"])] = row
     return out
+
+
+def late_corrections(path: str):
+    """Per minute of a relayed log: count and amount finally accepted, then of acceptances taken back."""
+    first, final = {}, classify_log(path, scope="log")
+    totals = defaultdict(lambda: [0, 0.0, 0, 0.0])
+    for r in sorted(load(path), key=lambda r: (r["append_time"], r["partition"], r["offset"])):
+        row = final[r["partition"], r["offset"]]
+        key, order = (row["user_id"], row["timestamp"]), (row["kafka_timestamp"], r["partition"], r["offset"])
+        earliest = key not in first or order < first[key][0]
+        if earliest and key in first and first[key][1] is not None:
+            back = first[key][1]
+            totals[back["event_time"].replace(second=0)][2] += 1
+            totals[back["event_time"].replace(second=0)][3] += back["amount"]
+        if earliest:
+            passed = row["error_reason"] in (None, "DUPLICATE_EVENT")
+            first[key] = order, row if passed else None
+        if row["error_reason"] is None:
+            totals[row["event_time"].replace(second=0)][0] += 1
+            totals[row["event_time"].replace(second=0)][1] += row["amount"]
+    return dict(totals)

@@ -9,6 +9,7 @@ tagging, which needs one shuffle on the group key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,13 +50,14 @@ class ClassifyOptions:
     tolerance_seconds: int = LATE_TOLERANCE_SECONDS
 
 
-def decode_envelope(log: DataFrame) -> DataFrame:
-    """Broker records to text payloads with broker time, offset and partition; key and topic dropped."""
+def decode_envelope(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Broker records to text payloads with broker time, offset and partition; of other columns, only those to ``keep``."""
     return log.select(
         utf8_text("value").alias("raw_json"),
         F.col("timestamp").alias("kafka_timestamp"),
         F.col("offset").cast("long").alias("kafka_offset"),
         F.col("partition").cast("int").alias("kafka_partition"),
+        *keep,
     )
 
 

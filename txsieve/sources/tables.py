@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 LOG_TABLE = "tx_log"
+RELAY_TABLE = "relay_log"
 LANDED_TABLE = "landed_lines"
 DRAFTS_TABLE = "tx_drafts"
 COMMITS_TABLE = "offset_commits"
@@ -27,6 +28,11 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LOG_TABLE)
 
 
+def read_relay_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broker records of the relayed topic: as the input topic's, with the ``append_time`` of each."""
+    return read_table(spark, data_dir, RELAY_TABLE)
+
+
 def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of uploaded JSON-lines files: file_path, file_mtime, line_no, line."""
     return read_table(spark, data_dir, LANDED_TABLE)

@@ -1,42 +1,48 @@
-"""The streaming validate-and-route job with duplicates judged across the whole stream.
-
-Each micro-batch is classified row by row (payload rules and lateness against
-each record's broker time), then duplicates are judged against a state table of
-keys seen in earlier batches. Everything a batch writes lives under its own
-``batch_id`` folder and depends only on that batch and on state written by
-smaller batch ids, so when Spark replays a batch after a failure (also between
-two of its writes) it rewrites exactly the same files. Progress is Spark's
-checkpoint; totals are derived from stored per-batch partials.
-
-Keys reach the state only when they can still matter: a record whose user id
-is blank or whose time text does not parse is rejected by the field rules,
-whatever its copies do. The state carries each key's event hour, and a batch reads only the hours its
-own records fall in (Parquet statistics skip the rest).
-
-Records need not arrive in log order. When a batch brings a record that is
-earlier than the first copy already accepted, that copy is retracted: its
-(partition, offset) goes to the batch's retraction list, a corrected
-dead-letter row is written, and the batch's partials take its amount back out.
+"""The live job: judge every record of the input topic, publish it, and keep running totals.
+
+Each micro-batch is classified row by row, duplicates are judged in Spark's keyed state (``copies``), and the
+messages are published: accepted records to one topic, rejected ones to another. Where there is no broker,
+stored tables stand in for the topics. What a batch writes lies under its own ``batch_id``, so a batch that
+Spark repeats after a failure, also between two of its writes, replaces its own output.
+
+Topics only grow. A record whose acceptance was taken back has a second message, its correction, which stands
+in place of the first. Totals are derived from what each batch accepted and took back, and can be read while
+the job runs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from txsieve.constants import CLASSIFIED_COLUMNS, CLASSIFIED_SCHEMA, DUPLICATE_EVENT
-from txsieve.operators.lateness import mark_late, reject_still_valid
-from txsieve.operators.metrics import tumbling_totals, window_running_totals
+from txsieve.constants import CLASSIFIED_COLUMNS, CLASSIFIED_SCHEMA, TRIGGER_INTERVAL
+from txsieve.functions.payload import to_json_value
+from txsieve.operators.lateness import mark_late
+from txsieve.operators.metrics import minute_of, window_running_totals
+from txsieve.operators.report import audit_lines
 from txsieve.operators.rules import transaction_rules, validate
 from txsieve.plans.classify import decode_envelope, parse_payload, with_event_time
+from txsieve.sources.publish import kafka_writer_options
 from txsieve.sources.sinks import JSON_OPTIONS
-from txsieve.functions.payload import to_json_value
+from txsieve.streaming.copies import with_stream_duplicates
+
+VALID_TOPIC = "transactions_valid"
+DLQ_TOPIC = "transactions_dlq"
+LINEAGE = ["kafka_partition", "kafka_offset"]
+MESSAGES = "kafka_partition int, kafka_offset long, correction boolean, value string, batch_id long, topic string"
+PARTIALS = (
+    "window_start timestamp, window_end timestamp, trx_count long, total_amount double, "
+    "retracted_count long, retracted_amount double, batch_id long"
+)
 
-KEY = ["user_id", "timestamp"]
-ORDER = ["kafka_timestamp", "kafka_partition", "kafka_offset"]
+# State stays on local disk and is copied to the checkpoint, so it may outgrow the executors' memory.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -50,201 +56,131 @@ class StreamLayout:
         return f"{self.root}/checkpoint"
 
     @property
-    def routed(self) -> str:
-        return f"{self.root}/routed"
-
-    @property
-    def retractions(self) -> str:
-        return f"{self.root}/retractions"
+    def topics(self) -> str:
+        return f"{self.root}/topics"
 
     @property
     def partials(self) -> str:
         return f"{self.root}/partials"
 
-    @property
-    def keys(self) -> str:
-        return f"{self.root}/keys"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
 
 def classify_rows(log_batch: DataFrame) -> DataFrame:
-    """Row-local part of the classification: parse, validate and lateness by broker time."""
-    df = with_event_time(parse_payload(decode_envelope(log_batch)))
+    """Row-local part of the classification: parse, validate and lateness by broker time.
+
+    ``append_time`` is kept where the log has it.
+    """
+    df = with_event_time(parse_payload(decode_envelope(log_batch, [c for c in log_batch.columns if c == "append_time"])))
     df = validate(df, transaction_rules())
     return mark_late(df, F.col("kafka_timestamp")).drop("is_late")
 
 
-class ValidationStream:
-    """``foreachBatch`` handler writing routed outputs, retractions, partials and key state."""
-
-    def __init__(self, layout: StreamLayout, fail_after_first_write: int | None = None):
-        self.layout = layout
-        # A batch id after whose first write the handler raises, to exercise recovery.
-        self.fail_after_first_write = fail_after_first_write
-
-    def _earlier_state(self, spark: SparkSession, batch_id: int, hours: list, keys: DataFrame) -> DataFrame | None:
-        """Earliest stored copy of each of this batch's keys, from batches before it.
-
-        The batch's keys are bounded by the per-trigger cap, so they are
-        broadcast to cut the state down before it is aggregated.
-        """
-        if not hours or not _exists(spark, self.layout.keys):
-            return None
-        state = spark.read.parquet(self.layout.keys).filter(
-            (F.col("batch_id") < batch_id) & F.col("event_hour").isin(hours)
-        )
-        mine = state.join(F.broadcast(keys), KEY, "left_semi")
-        return mine.groupBy(*KEY).agg(F.min("first").alias("stored"))
-
-    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
-        rows = classify_rows(batch_df).withColumn("_ord", F.struct(*ORDER))
-        rows = rows.withColumn(
-            "_keyed",
-            F.col("user_id").isNotNull() & (F.trim("user_id") != "") & F.col("event_time").isNotNull(),
-        ).withColumn("event_hour", F.floor(F.unix_seconds("event_time") / 3600).cast("long"))
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        held = [rows]
-        try:
-            # The trigger caps a batch's records, so its distinct event hours are few.
-            summary = rows.agg(
-                F.count("*").alias("n"), F.collect_set(F.when(F.col("_keyed"), F.col("event_hour"))).alias("hours")
-            ).first()
-            if summary["n"]:
-                self._process(spark, rows, batch_id, list(summary["hours"]), held)
-        finally:
-            for df in held:
-                df.unpersist()
-
-    def _process(self, spark: SparkSession, rows: DataFrame, batch_id: int, hours: list, held: list) -> None:
-        keyed = rows.filter("_keyed")
-        first = F.struct(
-            F.col("_ord").alias("ord"), F.col("is_valid").alias("valid"), F.col("event_time").alias("et"),
-            F.col("amount").alias("amount"),
-        )
-        batch_first = keyed.groupBy(*KEY, "event_hour").agg(F.min(first).alias("batch_first"))
-        stored = self._earlier_state(spark, batch_id, hours, batch_first.select(*KEY))
-        if stored is not None:
-            firsts = batch_first.join(stored, KEY, "left")
-        else:
-            firsts = batch_first.withColumn("stored", F.lit(None).cast(batch_first.schema["batch_first"].dataType))
-        firsts = firsts.withColumn(
-            "winner", F.when(F.col("stored").isNull(), F.col("batch_first")).otherwise(F.least("stored", "batch_first"))
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(firsts)
-        judged = rows.join(F.broadcast(firsts.select(*KEY, "winner")), KEY, "left")
-        judged = judged.withColumn("is_duplicate", F.coalesce(F.col("_ord") > F.col("winner.ord"), F.lit(False)))
-        judged = reject_still_valid(judged, "is_duplicate", DUPLICATE_EVENT).persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(judged)
-
-        # Earlier copies, accepted by an earlier batch, that this batch's records precede.
-        flipped = firsts.filter(
-            F.col("stored").isNotNull() & (F.col("batch_first.ord") < F.col("stored.ord")) & F.col("stored.valid")
-        ).select(
-            F.col("stored.ord.kafka_partition").alias("kafka_partition"),
-            F.col("stored.ord.kafka_offset").alias("kafka_offset"),
-            F.col("stored.et").alias("event_time"),
-            F.col("stored.amount").alias("amount"),
-        )
-        self._write_routed(spark, judged, flipped, batch_id)
-        if self.fail_after_first_write == batch_id:
-            self.fail_after_first_write = None
-            raise RuntimeError(f"stopped between the writes of batch {batch_id}")
-        self._write_partials(judged, flipped, batch_id)
-        new_keys = firsts.filter(F.col("stored").isNull() | (F.col("batch_first.ord") < F.col("stored.ord")))
-        new_keys.select(*KEY, "event_hour", F.col("batch_first").alias("first")).write.mode("overwrite").parquet(
-            f"{self.layout.keys}/batch_id={batch_id}"
-        )
-
-    def _write_routed(self, spark: SparkSession, judged: DataFrame, flipped: DataFrame, batch_id: int) -> None:
-        msgs = judged.select(
-            F.when(F.col("is_valid"), F.lit("valid")).otherwise(F.lit("dlq")).alias("output"),
-            "kafka_partition",
-            "kafka_offset",
-            to_json_value(CLASSIFIED_COLUMNS).alias("value"),
-        )
-        retract = flipped.select("kafka_partition", "kafka_offset")
-        if retract.take(1):
-            earlier = read_routed(spark, self.layout, "valid").filter(F.col("batch_id") < batch_id)
-            earlier = earlier.join(retract, ["kafka_partition", "kafka_offset"], "left_semi")
-            parsed = F.from_json("value", CLASSIFIED_SCHEMA, JSON_OPTIONS)
-            fields = {c: parsed.getField(c) for c in CLASSIFIED_COLUMNS}
-            fields["error_reason"] = F.lit(DUPLICATE_EVENT)
-            fields["is_valid"] = F.lit(False)
-            corrected = earlier.select(*[v.alias(k) for k, v in fields.items()]).select(
-                F.lit("dlq").alias("output"),
-                "kafka_partition",
-                "kafka_offset",
-                to_json_value(CLASSIFIED_COLUMNS).alias("value"),
-            )
-            msgs = msgs.unionByName(corrected)
-            retract.write.mode("overwrite").parquet(f"{self.layout.retractions}/batch_id={batch_id}")
-        msgs.write.mode("overwrite").partitionBy("output").parquet(f"{self.layout.routed}/batch_id={batch_id}")
-
-    def _write_partials(self, judged: DataFrame, flipped: DataFrame, batch_id: int) -> None:
-        partials = tumbling_totals(judged.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        taken_back = (
-            flipped.groupBy(F.window("event_time", "1 minute").alias("win"))
-            .agg((-F.count("*")).alias("trx_count"), (-F.sum("amount")).alias("total_amount"))
-            .select(
-                F.lit(batch_id).cast("long").alias("batch_id"),
-                F.col("win.start").alias("window_start"),
-                F.col("win.end").alias("window_end"),
-                "trx_count",
-                "total_amount",
-            )
-        )
-        partials.unionByName(taken_back).drop("batch_id").write.mode("overwrite").parquet(
-            f"{self.layout.partials}/batch_id={batch_id}"
-        )
-
-
-def read_routed(spark: SparkSession, layout: StreamLayout, output: str | None = None) -> DataFrame:
-    """Messages written so far: batch_id, output, kafka_partition, kafka_offset, value."""
-    if not _exists(spark, layout.routed):
-        return spark.createDataFrame([], "batch_id long, output string, kafka_partition int, kafka_offset long, value string")
-    df = spark.read.option("basePath", layout.routed).parquet(layout.routed)
-    return df if output is None else df.filter(F.col("output") == output)
+class MessageWriter:
+    """``foreachBatch`` handler that publishes judged records and stores the batch's totals.
+
+    With ``kafka_servers``, messages also go to the broker's topics, at least once each.
+    """
+
+    def __init__(self, layout: StreamLayout, kafka_servers: str | None = None):
+        self.layout, self.kafka_servers = layout, kafka_servers
+
+    def __call__(self, judged: DataFrame, batch_id: int) -> None:
+        self.publish(judged, batch_id)
+        self.store_totals(judged.sparkSession, batch_id)
+
+    def publish(self, judged: DataFrame, batch_id: int) -> None:
+        topic = F.when(F.col("is_valid"), F.lit(VALID_TOPIC)).otherwise(F.lit(DLQ_TOPIC))
+        messages = judged.select(*LINEAGE, "correction", to_json_value(CLASSIFIED_COLUMNS).alias("value"), topic.alias("topic"))
+        path = f"{self.layout.topics}/batch_id={batch_id}"
+        messages.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("topic").parquet(path)
+        if self.kafka_servers:
+            options = kafka_writer_options(self.kafka_servers, VALID_TOPIC)
+            del options["topic"]  # each message names its own
+            self._written(judged.sparkSession, batch_id).select("topic", "value").write.format("kafka").options(**options).save()
+
+    def store_totals(self, spark: SparkSession, batch_id: int) -> None:
+        """Count and amount per event minute of what this batch accepted, less what it took back."""
+        records = decode(self._written(spark, batch_id))
+        totals = batch_totals(records.where("is_valid or correction"))
+        totals.write.mode("overwrite").parquet(f"{self.layout.partials}/batch_id={batch_id}")
+
+    def _written(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return read_topics(spark, self.layout, f"/batch_id={batch_id}")
+
+
+def batch_totals(records: DataFrame) -> DataFrame:
+    """Per event minute: records accepted less those taken back by a correction, and the latter on their own."""
+
+    def total(value: Column, name: str) -> list[Column]:
+        back = F.when(F.col("correction"), value).otherwise(F.lit(0))
+        return [F.sum(value - 2 * back).alias(name), F.sum(back).alias(f"retracted_{name.split('_')[1]}")]
+
+    start = minute_of("event_time")
+    counts, amounts = total(F.lit(1).cast("long"), "trx_count"), total(F.col("amount"), "total_amount")
+    totals = records.groupBy(start.alias("window_start")).agg(counts[0], amounts[0], counts[1], amounts[1])
+    return totals.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"), *totals.columns[1:])
+
+
+def read_topics(spark: SparkSession, layout: StreamLayout, part: str = "") -> DataFrame:
+    """All messages published so far, with the ``batch_id`` and ``topic`` of each."""
+    return spark.read.schema(MESSAGES).option("basePath", layout.topics).parquet(layout.topics + part)
+
+
+def decode(messages: DataFrame) -> DataFrame:
+    """The classified record in each message, with ``topic``, ``batch_id`` and ``correction``."""
+    parsed = messages.select("topic", "batch_id", "correction", F.from_json("value", CLASSIFIED_SCHEMA, JSON_OPTIONS).alias("record"))
+    return parsed.select("topic", *[f"record.{c}" for c in CLASSIFIED_COLUMNS], "batch_id", "correction")
+
+
+def standing_records(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """``topic`` and the classified record of the message that stands for each record: its correction, if it has one."""
+    messages = read_topics(spark, layout)
+    corrected = messages.where("correction").select(*LINEAGE)
+    standing = messages.where("not correction").join(corrected, LINEAGE, "left_anti").unionByName(messages.where("correction"))
+    return decode(standing).drop("batch_id", "correction")
 
 
 def final_records(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """The job's result: the dead-letter output plus the valid output without retracted copies."""
-    valid = read_routed(spark, layout, "valid")
-    if _exists(spark, layout.retractions):
-        gone = spark.read.parquet(layout.retractions).select("kafka_partition", "kafka_offset")
-        valid = valid.join(gone, ["kafka_partition", "kafka_offset"], "left_anti")
-    msgs = valid.unionByName(read_routed(spark, layout, "dlq"))
-    parsed = F.from_json("value", CLASSIFIED_SCHEMA, JSON_OPTIONS)
-    return msgs.select(*[parsed.getField(c).alias(c) for c in CLASSIFIED_COLUMNS])
+    """The job's result: every record once, with the verdict that stands."""
+    return standing_records(spark, layout).select(*CLASSIFIED_COLUMNS)
+
+
+def audit_trail(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """An audit line for each message published so far."""
+    return audit_lines(decode(read_topics(spark, layout)))
+
+
+def read_partials(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    return spark.read.schema(PARTIALS).option("basePath", layout.partials).parquet(layout.partials)
 
 
 def running_totals(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """Each window's count and amount accumulated over micro-batches, rebuilt from the stored partials.
+    """Each minute's count and amount accumulated over micro-batches; what later batches took back is taken off then."""
+    return window_running_totals(read_partials(spark, layout))
 
-    What later batches took back is taken off from then on.
-    """
-    if not _exists(spark, layout.partials):
-        return spark.createDataFrame([], "window_start timestamp, batch_id long, running_count long, running_amount double")
-    partials = spark.read.option("basePath", layout.partials).parquet(layout.partials)
-    partials = partials.groupBy("window_start", F.col("batch_id").cast("long").alias("batch_id")).agg(
-        F.sum("trx_count").alias("trx_count"), F.sum("total_amount").alias("total_amount")
-    )
-    return window_running_totals(partials)
+
+def standing_totals(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """Per minute, totals of the records accepted so far, and of those whose acceptance was taken back."""
+    sums = [F.sum(c).alias(c) for c in ("trx_count", "total_amount", "retracted_count", "retracted_amount")]
+    return read_partials(spark, layout).groupBy("window_start", "window_end").agg(*sums)
 
 
 def start_validation_stream(
-    log_stream: DataFrame,
-    layout: StreamLayout,
-    trigger: dict | None = None,
-    handler: ValidationStream | None = None,
-):
-    """Start the job over a stream of log records; returns the ``StreamingQuery``."""
-    handler = handler or ValidationStream(layout)
-    writer = log_stream.writeStream.foreachBatch(handler).option("checkpointLocation", layout.checkpoint)
-    writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
-    return writer.start()
+    log_stream: DataFrame, layout: StreamLayout, trigger: dict | None = None, writer: MessageWriter | None = None
+) -> StreamingQuery:
+    """Start the job over a stream of log records, such as that of the input topic.
+
+    Records arrive by ``append_time`` where the log has it, else by broker time.
+    """
+    spark = log_stream.sparkSession
+    arrival = "append_time" if "append_time" in log_stream.columns else "kafka_timestamp"
+    judged = with_stream_duplicates(classify_rows(log_stream), arrival)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
+    try:
+        query = judged.writeStream.outputMode("append").foreachBatch(writer or MessageWriter(layout))
+        query = query.option("checkpointLocation", layout.checkpoint)
+        return query.trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})).start()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
