@@ -70,6 +70,29 @@ def test_replay_replaces_both_sides(spark):
     assert [(r.is_valid, r.amount) for r in read_classified(spark, paths).collect()] == [(False, -1.0)]
 
 
+def standing(spark, paths):
+    """Offsets by batch and side, and the partial totals."""
+    records = sorted((r.batch_id % 10, r.is_valid, r.kafka_offset) for r in read_classified(spark, paths).collect())
+    return records, sorted((r.batch_id % 10, r.trx_count, r.total_amount) for r in read_partials(spark, paths).collect())
+
+
+def test_a_batch_is_replaced_alone(spark):
+    start = CLOCK.replace(second=0)
+    batch = int(start.timestamp()) // 10
+    later = start + dt.timedelta(seconds=10)
+    first = log_frame(spark, [payload(amount=5, timestamp="2025-12-14T09:00:00Z")], start)
+    good, bad = ([payload(amount=x, timestamp="2025-12-14T09:00:10Z")] for x in (7, -7))
+    root = new_run_dir(spark, "test_replay")
+    paths = replay_log(first.union(log_frame(spark, good, later, partition=1)), root)
+    a, b = batch % 10, (batch + 1) % 10
+    assert standing(spark, paths) == (sorted([(a, True, 0), (b, True, 0)]), sorted([(a, 1, 5.0), (b, 1, 7.0)]))
+    # Without an accepted record, the batch's old total goes as well.
+    replay_log(log_frame(spark, bad, later, partition=1), root)
+    assert standing(spark, paths) == (sorted([(a, True, 0), (b, False, 0)]), [(a, 1, 5.0)])
+    replay_log(first, root, batches=(batch + 1, batch + 1))
+    assert standing(spark, paths) == ([(a, True, 0)], [(a, 1, 5.0)])
+
+
 def test_replay_of_nothing_has_no_rows(spark):
     paths = replay_log(log_frame(spark, [GOOD]).where("false"), new_run_dir(spark, "test_replay"))
     assert read_classified(spark, paths).count() == read_partials(spark, paths).count() == 0

@@ -22,9 +22,8 @@ from txsieve.plans.classify import (
     route_dlq,
     route_valid,
 )
-from txsieve.plans.replay import read_classified, read_partials, replay_log, replay_run
+from txsieve.plans.replay import read_classified, read_messages, read_partials, replay_log, replay_run
 from txsieve.session import new_run_dir
-from txsieve.sources.sinks import read_messages
 from txsieve.sources.tables import read_commits, read_log
 
 
@@ -45,7 +44,7 @@ def classify_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written valid and dead-letter messages of a replay: side, batch, lineage and JSON value."""
     paths = replay_run(spark, read_log(spark, data_dir), "batch_sink")
-    return read_messages(spark, paths.routed).select("output", "batch_id", "kafka_partition", "kafka_offset", "value")
+    return read_messages(spark, paths)
 
 
 def route_valid_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, the input log against what a replay wrote to the valid and dead-letter outputs."""
     log = read_log(spark, data_dir)
     paths = replay_run(spark, log, "log_reconcile")
-    return log_health.log_reconcile(log, read_messages(spark, paths.routed))
+    return log_health.log_reconcile(log, read_messages(spark, paths))
 
 
 def resume_from_commits(spark: SparkSession, data_dir: str, group: str = "tx-validator") -> DataFrame:

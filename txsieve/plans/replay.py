@@ -1,18 +1,16 @@
 """Bulk replay of the log as 10-second micro-batches, with durable outputs.
 
-The replay classifies every record with its batch id as a column, writes the
-valid and dead-letter outputs as JSON messages, then derives each batch's
-one-minute partial totals from the stored valid output. Running totals are
-always recomputed from those stored partials, never incremented, so a replayed
-batch range (widened to whole output blocks) replaces its own output and
-totals stay right after any number of replays.
+The replay classifies every record with its batch id as a column, writes the valid and dead-letter outputs as
+JSON messages, then derives each batch's one-minute partial totals from what was written. Running totals are
+always recomputed from those stored partials, never incremented. A batch that is replayed replaces its own
+messages and partials, and no others, so totals stay right after any number of replays.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txsieve.constants import BATCH_SECONDS
@@ -20,13 +18,15 @@ from txsieve.operators.metrics import tumbling_totals
 from txsieve.plans.classify import ClassifyOptions, classify
 from txsieve.session import new_run_dir
 from txsieve.sources.sinks import (
-    BLOCK_BATCHES,
+    MESSAGES,
     PARTIALS,
     VALID,
+    BatchTable,
+    commit_batches,
     decode_messages,
-    read_messages,
-    write_block_table,
-    write_routed,
+    latest_runs,
+    new_run,
+    routed_messages,
 )
 
 
@@ -35,25 +35,26 @@ class ReplayPaths:
     root: str
 
     @property
-    def routed(self) -> str:
-        return f"{self.root}/routed"
+    def messages(self) -> BatchTable:
+        return BatchTable(f"{self.root}/messages", MESSAGES)
 
     @property
-    def partials(self) -> str:
-        return f"{self.root}/window_partials"
+    def partials(self) -> BatchTable:
+        return BatchTable(f"{self.root}/window_partials", PARTIALS)
+
+    @property
+    def commits(self) -> str:
+        return f"{self.root}/batches"
 
 
-def batch_range_filter(first_batch: int, last_batch: int, seconds: int = BATCH_SECONDS) -> F.Column:
-    """Broker-time filter for whole output blocks covering batches ``first_batch``..``last_batch``.
+def batch_range_filter(first_batch: int, last_batch: int, seconds: int = BATCH_SECONDS) -> Column:
+    """Broker-time filter for the batches ``first_batch``..``last_batch``.
 
     The bounds are literals on the raw timestamp column, so Parquet row groups
     outside the range are skipped.
     """
-    lo = (first_batch // BLOCK_BATCHES) * BLOCK_BATCHES
-    hi = (last_batch // BLOCK_BATCHES + 1) * BLOCK_BATCHES
-    return (F.col("timestamp") >= F.timestamp_seconds(F.lit(lo * seconds))) & (
-        F.col("timestamp") < F.timestamp_seconds(F.lit(hi * seconds))
-    )
+    start, end = (F.timestamp_seconds(F.lit(batch * seconds)) for batch in (first_batch, last_batch + 1))
+    return (F.col("timestamp") >= start) & (F.col("timestamp") < end)
 
 
 def replay_log(
@@ -62,24 +63,34 @@ def replay_log(
     opts: ClassifyOptions = ClassifyOptions(),
     batches: tuple[int, int] | None = None,
 ) -> ReplayPaths:
-    """Classify the log (or a batch range of it) and write routed outputs and window partials."""
-    paths = ReplayPaths(out_root)
+    """Classify the log and write routed outputs and window partials, which replace those of the same batches.
+
+    With ``batches`` (first, last), only these are replayed, and one that has no records any more is emptied.
+    """
+    paths, spark, run = ReplayPaths(out_root), log.sparkSession, new_run()
     if batches is not None:
         log = log.filter(batch_range_filter(*batches, seconds=opts.batch_seconds))
-    write_routed(classify(log, opts), paths.routed)
-    spark = log.sparkSession
-    valid = decode_messages(read_messages(spark, paths.routed, VALID))
-    write_block_table(tumbling_totals(valid), paths.partials, ["batch_id", "window_start"])
+    paths.messages.write(routed_messages(classify(log, opts)), run)
+    written = paths.messages.written(spark, run)
+    paths.partials.write(tumbling_totals(written.withColumn("is_valid", F.col("output") == VALID)), run)
+    replayed = written.select("batch_id").distinct() if batches is None else spark.range(batches[0], batches[1] + 1).toDF("batch_id")
+    commit_batches(replayed, paths.commits, run)
     return paths
 
 
+def read_messages(spark: SparkSession, paths: ReplayPaths) -> DataFrame:
+    """The messages that stand: output, batch_id, kafka_partition, kafka_offset, value."""
+    messages = paths.messages.read(latest_runs(spark, paths.commits))
+    return messages.select("output", "batch_id", "kafka_partition", "kafka_offset", "value")
+
+
 def read_classified(spark: SparkSession, paths: ReplayPaths) -> DataFrame:
     """The union of both outputs, parsed back into classified records (with ``batch_id``)."""
-    return decode_messages(read_messages(spark, paths.routed))
+    return decode_messages(read_messages(spark, paths))
 
 
 def read_partials(spark: SparkSession, paths: ReplayPaths) -> DataFrame:
-    return spark.read.schema(PARTIALS).parquet(paths.partials).drop("batch_block")
+    return paths.partials.read(latest_runs(spark, paths.commits))
 
 
 def replay_run(spark: SparkSession, log: DataFrame, job: str, opts: ClassifyOptions = ClassifyOptions()) -> ReplayPaths:
