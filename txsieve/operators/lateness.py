@@ -61,14 +61,8 @@ def mark_late_by_watermark(
     NULL before any eligible row. Batch maxima are reduced to one row per batch
     before the ordered scan, so no record-level data goes through one task.
     """
-    maxima = (
-        df.filter(F.col(eligible))
-        .groupBy(batch)
-        .agg(F.max(event_time).alias("_batch_max"))
-        .unionByName(df.select(batch).distinct().withColumn("_batch_max", F.lit(None).cast("timestamp")))
-        .groupBy(batch)
-        .agg(F.max("_batch_max").alias("_batch_max"))
-    )
+    seen = F.max(F.when(F.col(eligible), F.col(event_time)))
+    maxima = df.groupBy(batch).agg(seen.alias("_batch_max"))
     marks = prefix_max_before(maxima, batch, "_batch_max", "_seen_max").select(
         batch, (F.col("_seen_max") - _interval(tolerance_seconds)).alias("watermark")
     )

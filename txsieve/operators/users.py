@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from txsieve.operators.metrics import accepted
 from txsieve.operators.running import running_sums
+from txsieve.session import new_run_dir
 
 # Order of a user's records: event time, then arrival (broker time, partition, offset).
 USER_ORDER = ["event_time", "kafka_timestamp", "kafka_partition", "kafka_offset"]
@@ -55,15 +56,32 @@ def user_sessions(classified: DataFrame, gap_minutes: int = 10) -> DataFrame:
     return sessions.select("user_id", "session_start", (F.col("last") + gap).alias("session_end"), "trx_count", "total_amount")
 
 
-def _lower_medians(counts: DataFrame, value: str, out: str) -> DataFrame:
-    """Exact median of ``value`` per user, at position ceil(n/2), from the ``records`` that have each value.
+def _lower_medians(counts: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """Exact median of ``value`` per ``keys``, at position ceil(n/2), from the ``records`` that have each value.
 
     Values are counted up in blocks, so a user with very many different ones is spread over tasks.
     """
     block = F.floor(F.col(value) / MEDIAN_BLOCK)
-    upto = running_sums(counts, ["user_id"], block, [value], {"upto": F.col("records")})
-    total = counts.groupBy("user_id").agg(F.sum("records").alias("total"))
-    return upto.join(total, "user_id").where("2 * upto >= total").groupBy("user_id").agg(F.min(value).alias(out))
+    upto = running_sums(counts, keys, block, [value], {"upto": F.col("records")})
+    total = counts.groupBy(*keys).agg(F.sum("records").alias("total"))
+    return upto.join(total, keys).where("2 * upto >= total").groupBy(*keys).agg(F.min(value).alias(out))
+
+
+def usual_amounts(records: DataFrame, keys: list[str], least: int = 1) -> DataFrame:
+    """Per ``keys`` (never NULL) with ``least`` records or more: their count ``n``, and ``median`` and ``mad`` of ``amount``.
+
+    The records are read once. How many have each amount is stored, and all else comes from that small table.
+    """
+    spark, folder = records.sparkSession, new_run_dir(records.sparkSession, "usual_amounts")
+    records.groupBy(*keys, "amount").agg(F.count("*").alias("records")).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    sizes = counts.groupBy(*keys).agg(F.sum("records").alias("n")).where(F.col("n") >= least)
+    medians = _lower_medians(counts.join(sizes, keys, "left_semi"), keys, "amount", "median").join(sizes, keys)
+    medians.write.parquet(f"{folder}/medians")
+    medians = spark.read.parquet(f"{folder}/medians")
+    apart = counts.join(medians, keys).withColumn("apart", F.abs(F.col("amount") - F.col("median")))
+    apart = apart.groupBy(*keys, "apart").agg(F.sum("records").alias("records"))
+    return medians.join(_lower_medians(apart, keys, "apart", "mad"), keys)
 
 
 def user_amount_outliers(classified: DataFrame, min_records: int = 20, k: float = 5.0) -> DataFrame:
@@ -73,17 +91,20 @@ def user_amount_outliers(classified: DataFrame, min_records: int = 20, k: float
     record is flagged when amount > median + k * MAD and amount > median.
     """
     acc = accepted(classified).select("kafka_partition", "kafka_offset", "user_id", "amount")
-    counts = acc.groupBy("user_id", "amount").agg(F.count("*").alias("records"))
-    judged = counts.groupBy("user_id").agg(F.sum("records").alias("n")).where(F.col("n") >= min_records).select("user_id")
-    counts = counts.join(judged, "user_id")
-    med = _lower_medians(counts, "amount", "user_median")
-    apart = counts.join(med, "user_id").withColumn("apart", F.abs(F.col("amount") - F.col("user_median")))
-    apart = apart.groupBy("user_id", "apart").agg(F.sum("records").alias("records"))
-    usual = med.join(_lower_medians(apart, "apart", "user_mad"), "user_id")
+    usual = usual_amounts(acc, ["user_id"], min_records).withColumnsRenamed({"median": "user_median", "mad": "user_mad"})
     far = (F.col("amount") > F.col("user_median") + k * F.col("user_mad")) & (F.col("amount") > F.col("user_median"))
     return acc.join(usual, "user_id").filter(far).select("kafka_partition", "kafka_offset", "user_id", "amount", "user_median", "user_mad")
 
 
+def user_channel_profile(classified: DataFrame) -> DataFrame:
+    """Count, median and median absolute deviation of accepted amounts per user and source, NULL being a source too."""
+    # No accepted record has an empty source.
+    records = accepted(classified).select("user_id", F.coalesce("source", F.lit("")).alias("source"), "amount")
+    profile = usual_amounts(records, ["user_id", "source"])
+    source = F.nullif(F.col("source"), F.lit("")).alias("source")
+    return profile.select("user_id", source, F.col("n").alias("trx_count"), F.col("median").alias("median_amount"), F.col("mad").alias("amount_mad"))
+
+
 def _moments(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     """Count, mean and population spread of ``_x`` per ``keys`` from summed moments."""
     g = df.groupBy(*keys).agg(F.sum("_n").alias("n"), F.sum("_sx").alias("sx"), F.sum("_sxx").alias("sxx"))

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txsieve.constants import CLASSIFIED_COLUMNS
-from txsieve.functions.payload import parse_event_time, to_json_value
-from txsieve.operators import log_health, metrics, users
+from txsieve.constants import BATCH_SECONDS, CLASSIFIED_COLUMNS
+from txsieve.functions.payload import batch_of, parse_event_time, to_json_value
+from txsieve.operators import duplicates, lateness, log_health, lookalikes, metrics, users
 from txsieve.operators.report import audit_lines
+from txsieve.operators.rules import transaction_rules, validate
 from txsieve.plans.classify import (
     ClassifyOptions,
     classify,
@@ -21,8 +22,9 @@ from txsieve.plans.classify import (
     parse_payload,
     route_dlq,
     route_valid,
+    with_event_time,
 )
-from txsieve.plans.replay import read_classified, read_messages, read_partials, replay_log, replay_run
+from txsieve.plans.replay import read_classified, read_messages, read_partials, replay_log, replay_run, reprocess_rejected
 from txsieve.session import new_run_dir
 from txsieve.sources.tables import read_commits, read_log
 
@@ -85,6 +87,14 @@ def resume_from_commits(spark: SparkSession, data_dir: str, group: str = "tx-val
     return out.select(*CLASSIFIED_COLUMNS)
 
 
+def dlq_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the log, then repair its rejected records and move those that now pass to the valid output."""
+    judged = reprocess_rejected(spark, replay_run(spark, read_log(spark, data_dir), "dlq_reprocess"))
+    return judged.select(
+        "kafka_partition", "kafka_offset", "user_id", "amount", "timestamp", "source", "event_time", "first_reason", "error_reason", "is_valid"
+    )
+
+
 # --- classification variants -------------------------------------------------
 
 
@@ -110,9 +120,16 @@ def mark_late_batch_clock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mark_late_by_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classification with lateness judged against the greatest event time of earlier batches."""
-    c = classify(read_log(spark, data_dir), ClassifyOptions(clock="watermark"), extra=("watermark",))
-    return c.select("kafka_partition", "kafka_offset", "batch_id", "watermark", "error_reason", "is_valid")
+    """Classification with lateness judged against the greatest event time of earlier batches.
+
+    The log is parsed once; its judged fields and each batch's greatest event time are stored.
+    """
+    parsed = with_event_time(parse_payload(decode_envelope(read_log(spark, data_dir))))
+    rows = validate(parsed.withColumn("batch_id", batch_of("kafka_timestamp", BATCH_SECONDS)), transaction_rules())
+    path = f"{new_run_dir(spark, 'mark_late_by_watermark')}/rows"
+    rows.drop("raw_json", "amount", "source").write.parquet(path)
+    judged = duplicates.mark_duplicates(lateness.mark_late_by_watermark(spark.read.parquet(path)))
+    return judged.select("kafka_partition", "kafka_offset", "batch_id", "watermark", "error_reason", "is_valid")
 
 
 def rule_malformed_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,6 +262,17 @@ def user_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_amount_outliers(_classified(spark, data_dir))
 
 
+def user_channel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual amounts per user and channel, stored as a table that scoring can read."""
+    path = f"{new_run_dir(spark, 'user_channel_profile')}/profile"
+    users.user_channel_profile(_classified(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def lookalike_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookalikes.lookalike_user_ids(_classified(spark, data_dir))
+
+
 def amount_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.amount_anomaly_model(_classified(spark, data_dir))
 

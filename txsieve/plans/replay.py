@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from txsieve.constants import BATCH_SECONDS
 from txsieve.operators.metrics import tumbling_totals
+from txsieve.operators.repair import judge_repaired
 from txsieve.plans.classify import ClassifyOptions, classify
 from txsieve.session import new_run_dir
 from txsieve.sources.sinks import (
@@ -67,15 +68,22 @@ def replay_log(
 
     With ``batches`` (first, last), only these are replayed, and one that has no records any more is emptied.
     """
-    paths, spark, run = ReplayPaths(out_root), log.sparkSession, new_run()
-    if batches is not None:
+    paths = ReplayPaths(out_root)
+    if batches is None:
+        store_batches(classify(log, opts), paths)
+    else:
         log = log.filter(batch_range_filter(*batches, seconds=opts.batch_seconds))
-    paths.messages.write(routed_messages(classify(log, opts)), run)
+        store_batches(classify(log, opts), paths, log.sparkSession.range(batches[0], batches[1] + 1).toDF("batch_id"))
+    return paths
+
+
+def store_batches(classified: DataFrame, paths: ReplayPaths, batches: DataFrame | None = None) -> None:
+    """Write classified records and their partial totals in place of all that ``batches``, or their own, held."""
+    spark, run = classified.sparkSession, new_run()
+    paths.messages.write(routed_messages(classified), run)
     written = paths.messages.written(spark, run)
     paths.partials.write(tumbling_totals(written.withColumn("is_valid", F.col("output") == VALID)), run)
-    replayed = written.select("batch_id").distinct() if batches is None else spark.range(batches[0], batches[1] + 1).toDF("batch_id")
-    commit_batches(replayed, paths.commits, run)
-    return paths
+    commit_batches(written.select("batch_id").distinct() if batches is None else batches, paths.commits, run)
 
 
 def read_messages(spark: SparkSession, paths: ReplayPaths) -> DataFrame:
@@ -89,6 +97,23 @@ def read_classified(spark: SparkSession, paths: ReplayPaths) -> DataFrame:
     return decode_messages(read_messages(spark, paths))
 
 
+def reprocess_rejected(spark: SparkSession, paths: ReplayPaths) -> DataFrame:
+    """Repair what the dead-letter output holds, judge it again, and move recovered records to the valid output.
+
+    The others stay, under their new reason. Only batches in which a verdict changed are written again, and
+    each as a whole, so a record is never in both outputs, and a second run adds nothing.
+    """
+    records = read_classified(spark, paths)
+    judged = judge_repaired(records.where("not is_valid"), records.where("is_valid"))
+    stored = f"{paths.root}/reprocessed/{new_run()}"
+    judged.write.parquet(stored)
+    judged = spark.read.parquet(stored)
+    changed = judged.where("not (error_reason <=> first_reason)").select("batch_id").distinct()
+    whole = records.where("is_valid").unionByName(judged.drop("first_reason"))
+    store_batches(whole.join(changed, "batch_id", "left_semi"), paths)
+    return judged
+
+
 def read_partials(spark: SparkSession, paths: ReplayPaths) -> DataFrame:
     return paths.partials.read(latest_runs(spark, paths.commits))
 
