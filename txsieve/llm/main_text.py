@@ -13,6 +13,7 @@ import html
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ RESULT = "page_id long, url string, text string, n_chars long"
 #: A comment, an element whose content isn't text of the page, or a tag with its name and attributes.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|iframe|object|svg|math|select|textarea|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|template|noscript|iframe|object|svg|math|select|textarea|button|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
@@ -52,6 +53,11 @@ OTHER_WORDS = re.compile(
 #: Elements around a whole page or article: such words in their names tell of what is inside or beside it.
 PAGE_TAGS = {"html", "body", *WHOLE}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+#: Names of what readers add below an article. It is left out however long it is.
+READERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-]|\d)", re.IGNORECASE)
+QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+HIDDEN = re.compile(r"(?:^|\s)hidden(?:$|[\s=/])", re.IGNORECASE)
+NOT_SHOWN = re.compile(r"""\bstyle\s*=\s*["'][^"']*\bdisplay\s*:\s*none\b""", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？]")
 
 #: Share of a block's own score in its smoothed one; its neighbours have the rest.
@@ -62,111 +68,168 @@ LEAST_SCORE = 0.5
 
 class Block(NamedTuple):
     text: str
-    path: tuple[str, ...]
-    elements: tuple[int, ...]
+    element: int
     linked: int
-    other: bool
 
 
-def blocks(page: str) -> list[Block]:
-    """The texts of a page between tags of block elements, with all white space in one as single spaces."""
-    found, pending, linked = [], [], 0
-    stack: list[tuple[str, int, bool]] = []
-    in_link, numbers = False, 0
-    named: set[int] = set()
+@dataclass
+class Page:
+    """Texts between tags of block elements, and these elements in the order in which they begin.
+
+    Element 0 is the page. Each has its ``parent``, tag ``name``, the number of its tag ``path``, and whether
+    it is marked as ``other`` than the article.
+    """
+
+    blocks: list[Block] = field(default_factory=list)
+    parent: list[int] = field(default_factory=lambda: [0])
+    name: list[str] = field(default_factory=lambda: [""])
+    path: list[int] = field(default_factory=lambda: [0])
+    other: list[bool] = field(default_factory=lambda: [False])
+
+    def within(self, own: list[int]) -> list[int]:
+        """For each element, the sum of ``own`` over it and all elements in it."""
+        total = list(own)
+        for element in range(len(total) - 1, 0, -1):
+            total[self.parent[element]] += total[element]
+        return total
+
+    def around(self, own: list[bool]) -> list[bool]:
+        """For each element, whether ``own`` holds for it or an element around it."""
+        found = list(own)
+        for element in range(1, len(found)):
+            found[element] = found[element] or found[self.parent[element]]
+        return found
+
+
+def hidden(attributes: str) -> bool:
+    return bool(attributes) and bool(HIDDEN.search(QUOTED.sub("", attributes)) or NOT_SHOWN.search(attributes))
+
+
+def read_page(html_text: str) -> Page:
+    """The blocks of a page, with all white space in one as single spaces."""
+    page, pending, linked = Page(), [], 0
+    stack, still_open, paths = [0], Counter(), {}
+    in_link, unseen = False, ""
+    named: dict[int, bool] = {}
 
     def finish() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pending)).split())
         if text:
-            names, elements, others = zip(*stack) if stack else ((), (), ())
-            found.append(Block(text, names, elements, min(linked, len(text)), any(others)))
+            page.blocks.append(Block(text, stack[-1], min(linked, len(text))))
         pending.clear()
         linked = 0
 
     def close(names: set[str], until: set[str] = frozenset()) -> None:
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in names:
+        if not any(still_open[name] for name in names):
+            return
+        for i in range(len(stack) - 1, 0, -1):
+            name = page.name[stack[i]]
+            if name in names:
+                still_open.subtract(page.name[element] for element in stack[i:])
                 del stack[i:]
                 return
-            if stack[i][0] in until:
+            if name in until:
                 return
 
     at = 0
-    for tag in MARKUP.finditer(page):
-        text = page[at : tag.start()]
+    for tag in MARKUP.finditer(html_text):
+        text = "" if unseen else html_text[at : tag.start()]
         pending.append(text)
         linked += len(text) * in_link
         at = tag.end()
         name = (tag["name"] or "").lower()
-        if name == "a":
-            in_link = not tag["close"]
-        elif name == "br":
-            pending.append(" ")
-        elif name in BLOCKS:
+        if name in BLOCKS:
+            unseen = ""
             finish()
             if tag["close"]:
                 close({name})
             elif name not in VOID:
                 close(ENDS.get(name, {"p"}), until=HOLDERS)
                 marks = " ".join("".join(x) for x in NAMED.findall(tag["attributes"]))
-                numbers += 1
-                stack.append((name, numbers, name in OTHER_TAGS))
                 if name not in PAGE_TAGS and OTHER_WORDS.search(marks):
-                    named.add(numbers)
-    pending.append(page[at:])
+                    named[len(page.name)] = bool(READERS.search(marks))
+                page.parent.append(stack[-1])
+                page.name.append(name)
+                page.path.append(paths.setdefault((page.path[stack[-1]], name), len(paths) + 1))
+                page.other.append(name in OTHER_TAGS or hidden(tag["attributes"]))
+                stack.append(len(page.name) - 1)
+                still_open[name] += 1
+        elif unseen:
+            unseen = "" if tag["close"] and name == unseen else unseen
+        elif name == "a":
+            in_link = not tag["close"]
+        elif name == "br":
+            pending.append(" ")
+        elif name and not tag["close"] and hidden(tag["attributes"]):
+            unseen = name  # up to its end, or the next block
+    pending.append("" if unseen else html_text[at:])
     finish()
-    named -= wrappers(found, named)
-    return [b._replace(other=b.other or not named.isdisjoint(b.elements)) for b in found] if named else found
+    page.other = page.around(page.other)
+    if named:
+        for element in set(named) - wrappers(page, named):
+            page.other[element] = True
+        page.other = page.around(page.other)
+    return page
 
 
-def wrappers(page: list[Block], named: set[int]) -> set[int]:
-    """Those of the ``named`` elements that hold most of the page's punctuated text, in more than one block."""
-    size, count, total = Counter(), Counter(), 0
-    for b in page if named else ():
-        if not b.other and PUNCTUATION.search(b.text):
-            inside = named.intersection(b.elements)
-            size.update(dict.fromkeys(inside, len(b.text) - b.linked))
-            count.update(inside)
-            total += len(b.text) - b.linked
-    return {e for e, n in size.items() if 2 * n > total and count[e] > 1}
+def wrappers(page: Page, named: dict[int, bool]) -> set[int]:
+    """Those of the ``named`` elements that hold most of the page's punctuated text, in more than one block.
 
-
-def scores(page: list[Block]) -> list[float]:
+    An element beside an article or main element is never one, nor one for readers' comments.
+    """
+    size, count = ([0] * len(page.name) for _ in range(2))
+    for b in page.blocks:
+        if not page.other[b.element] and PUNCTUATION.search(b.text):
+            size[b.element] += len(b.text) - b.linked
+            count[b.element] += 1
+    size, count = page.within(size), page.within(count)
+    whole = [name in WHOLE for name in page.name]
+    holds, inside = page.within([int(x) for x in whole]), page.around(whole)
+    large = {e for e in named if 2 * size[e] > size[0] and count[e] > 1}
+    return {e for e in large if holds[e] or not named[e] and (inside[e] or not holds[0])}
+
+
+def scores(page: Page) -> list[float]:
     """Smoothed score of each block's path: text per block, more with punctuation, less with links."""
     sums = defaultdict(Counter)
-    for b in page:
-        sums[b.path].update(blocks=1, text=len(b.text) - b.linked, marks=len(PUNCTUATION.findall(b.text)))
-    raw = [sums[b.path]["text"] / sums[b.path]["blocks"] * (1 + sums[b.path]["marks"] / sums[b.path]["blocks"]) for b in page]
-    raw = [0.0 if b.other else x for b, x in zip(page, raw)]
+    for b in page.blocks:
+        sums[page.path[b.element]].update(blocks=1, text=len(b.text) - b.linked, marks=len(PUNCTUATION.findall(b.text)))
+    of_path = {path: x["text"] / x["blocks"] * (1 + x["marks"] / x["blocks"]) for path, x in sums.items()}
+    raw = [0.0 if page.other[b.element] else of_path[page.path[b.element]] for b in page.blocks]
     sides = [(before + after) / 2 for before, after in zip([0.0, *raw], [*raw[1:], 0.0])]
     return [OWN_WEIGHT * own + (1 - OWN_WEIGHT) * side for own, side in zip(raw, sides)]
 
 
-def article_element(chosen: list[Block]) -> int:
-    """Number of the innermost element that holds the ``chosen`` blocks and isn't a mere part of an article; 0 is the page."""
-    around = [(name, own[0]) for name, *own in zip(chosen[0].path, *(b.elements for b in chosen)) if len(set(own)) == 1]
-    whole = next((i for i in range(len(around) - 1, -1, -1) if around[i][0] in WHOLE), None)
-    if whole is not None:
-        return around[whole][1]
-    if len(chosen) == 1 and around:
-        around.pop()  # a single block stands for the element around it
-    while around and around[-1][0] in PARTS:
-        around.pop()
-    return around[-1][1] if around else 0
-
-
-def main_text(page: str) -> str:
+def article_element(page: Page, chosen: list[Block]) -> int:
+    """The innermost element that holds the ``chosen`` blocks and isn't a mere part of an article; 0 is the page."""
+    own = [0] * len(page.name)
+    for b in chosen:
+        own[b.element] += 1
+    common = max(e for e, n in enumerate(page.within(own)) if n == len(chosen))
+    whole = common
+    while whole and page.name[whole] not in WHOLE:
+        whole = page.parent[whole]
+    if whole:
+        return whole
+    article = page.parent[common] if len(chosen) == 1 else common  # a single block stands for the element around it
+    while page.name[article] in PARTS:
+        article = page.parent[article]
+    return article
+
+
+def main_text(html_text: str) -> str:
     """The article of an HTML page: its blocks in order, one a line. Empty if there is none."""
-    page = blocks(page)
+    page = read_page(html_text)
     score = scores(page)
     if not any(score):
         return ""
     least = LEAST_SCORE * sum(score) / len(score)
-    chosen = {b.path for b, x in zip(page, score) if x >= least and not b.other}
-    article = article_element([b for b in page if b.path in chosen and not b.other])
-    inside = (b for b in page if not b.other and (not article or article in b.elements))
-    return "\n".join(b.text for b in inside if b.linked < len(b.text) / 2 or b.path in chosen)
+    shown = [b for b in page.blocks if not page.other[b.element]]
+    chosen = {page.path[b.element] for b, x in zip(page.blocks, score) if x >= least and not page.other[b.element]}
+    article = article_element(page, [b for b in shown if page.path[b.element] in chosen])
+    inside = page.around([e == article for e in range(len(page.name))])
+    return "\n".join(b.text for b in shown if inside[b.element] and (b.linked < len(b.text) / 2 or page.path[b.element] in chosen))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
