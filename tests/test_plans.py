@@ -21,12 +21,24 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", WRITE_FREE, ids=[f.__name__ for f in WRITE_FREE])
+# Spark has no function for Unicode normal forms.
+IN_PYTHON = {log_jobs.lookalike_user_ids}
+BUILT_IN = [f for f in WRITE_FREE if f not in IN_PYTHON]
+
+
+@pytest.mark.parametrize("job", BUILT_IN, ids=[f.__name__ for f in BUILT_IN])
 def test_no_python_evaluation(spark, sf001, job):
     plan = plan_text(job(spark, sf001))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_user_ids_are_normalised_once_for_each_distinct_one(spark, sf001):
+    plan = plan_text(log_jobs.lookalike_user_ids(spark, sf001))
+    assert plan.count("ArrowEvalPython") == 1
+    above, below = plan.split("ArrowEvalPython")
+    assert "HashAggregate(keys=[user_id" in below and "HashAggregate(keys=[user_id" not in above
+
+
 def test_log_scan_reads_only_needed_columns(spark, sf001):
     plan = plan_text(log_jobs.log_counts(spark, sf001))
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint>" in plan
