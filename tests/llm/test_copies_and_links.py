@@ -86,6 +86,16 @@ def test_groups_are_those_of_all_pairs(spark, seed):
     assert got == want
 
 
+def test_rows_without_an_id_link_nothing(spark):
+    words = " ".join(f"w{i}" for i in range(60))
+    docs = corpus(spark, [words + " x", words + " y", words + " x"])
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") > 0, F.col("doc_id")))
+    rows = similar_documents(docs.union(docs.where("doc_id = 2"))).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in rows if r.doc_id) == [(1, 1), (2, 1), (2, 1)]
+    assert [r.component_id for r in rows if r.doc_id is None] == [None]
+    assert sorted(r.doc_id or 0 for r in drop_similar(docs).collect()) == [0, 1]
+
+
 def test_first_of_a_group_stays(spark):
     texts = varied_texts(3)
     kept = drop_similar(corpus(spark, texts))
