@@ -1,8 +1,9 @@
 """Secrets in texts: patterns of known kinds, and strings that look random to a pair of Markov models.
 
-One model holds how often a character follows another in random strings, the other in ordinary
-identifiers. A long run of key-like characters is a secret when the first explains it better. Only
-DataFrame functions are used: a text is split at its matches, and the pieces' lengths give their places.
+One model holds how often a character follows another in random strings, the other in the ordinary
+words, names, numbers and paths of all documents. A long run of key-like characters is a secret when the
+first explains it better. Only DataFrame functions are used: a text is split at its matches, and the
+pieces' lengths give their places.
 """
 
 from __future__ import annotations
@@ -30,10 +31,37 @@ MARK = "[SECRET]"
 
 #: Characters of key-like strings lie between these codes.
 FIRST_CODE, CODES = ord("+"), ord("z") - ord("+") + 1
-#: Documents with the smallest ids from which the models learn.
-TRAINING_DOCUMENTS = 2000
+#: Share of its probability that a model gives to pairs of characters that it has not met.
+UNSEEN = 0.01
 #: A string is random when its log-likelihood ratio exceeds this for each pair of characters.
-LEAST_RATIO = 0.5
+LEAST_RATIO = 1.5
+#: Numbers are added up in blocks of so many.
+BLOCK = 256
+
+
+def running_sums(numbers: Column) -> Column:
+    """Sums of an array of whole numbers up to each place. Long arrays go block by block: adding to an array copies it."""
+    total = lambda block: F.aggregate(block, F.lit(0).cast("long"), lambda done, x: done + x)
+
+    def sums(block: Column, before: Column) -> Column:
+        start = F.struct(before.alias("at"), F.array().cast("array<long>").alias("all"))
+        add = lambda done, x: F.struct((done["at"] + x).alias("at"), F.array_append(done["all"], done["at"] + x).alias("all"))
+        return F.aggregate(block, start, add, lambda done: done["all"])
+
+    def in_blocks(whole: Column) -> Column:
+        count = F.floor(F.size(whole) / BLOCK)
+        return F.transform(F.sequence(F.lit(0).cast("long"), count), lambda i: F.slice(whole, (i * BLOCK + 1).cast("int"), F.lit(BLOCK)))
+
+    def joined(blocks: Column) -> Column:
+        upto = sums(F.transform(blocks, total), F.lit(0).cast("long"))
+        return F.flatten(F.zip_with(blocks, upto, lambda block, end: sums(block, end - total(block))))
+
+    return bound(bound(numbers, in_blocks), joined)
+
+
+def bound(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def places(text: Column, kind: str) -> Column:
@@ -42,17 +70,14 @@ def places(text: Column, kind: str) -> Column:
     pieces = F.arrays_zip(
         F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")
     )
+    length = lambda piece: (F.length(piece["before"]) + F.coalesce(F.length(piece["value"]), F.lit(0))).cast("long")
 
-    def add(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["before"])
-        end = start + F.length(piece["value"])
-        span = F.struct(
-            start.alias("start"), F.lit(list(KINDS).index(kind)).alias("rank"), end.alias("end"), piece["value"].alias("value")
-        )
-        return F.struct(end.cast("long").alias("at"), F.array_append(done["spans"], span).cast(SPANS).alias("spans"))
+    def span(piece: Column, end: Column) -> Column:
+        start, rank = end - F.length(piece["value"]), F.lit(list(KINDS).index(kind))
+        return F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"), piece["value"].alias("value"))
 
-    nothing = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
-    found = F.aggregate(pieces, nothing, add, lambda done: F.filter(done["spans"], lambda x: x["end"].isNotNull()))
+    found = bound(pieces, lambda own: F.zip_with(own, running_sums(F.transform(own, length)), span))
+    found = F.filter(found, lambda x: x["value"].isNotNull()).cast(SPANS)  # no match follows the last piece
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
 
 
@@ -60,48 +85,58 @@ def codes(value: Column) -> Column:
     return F.transform(F.split(value, ""), lambda c: F.ascii(c) - FIRST_CODE)
 
 
-def training_samples(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """``value`` and ``random``: words of the first ``documents``, and as labelled counterparts digests of them.
+def pairs(value: Column) -> Column:
+    """Each two neighbouring characters of ``value``, as one number."""
+    following = lambda chars: F.zip_with(
+        F.slice(chars, 1, F.size(chars) - 1), F.slice(chars, 2, F.size(chars)), lambda a, b: a * CODES + b
+    )
+    return bound(codes(value), following)
+
+
+def training_samples(docs: DataFrame) -> DataFrame:
+    """``value``, ``random`` and ``times``: ordinary strings of all documents, and digests of these as random ones.
 
-    Digests written in hex and in base 64 are random strings with the alphabets that keys have.
+    Secrets of known kinds are left out of the ordinary strings. Digests are written in base 64, whose alphabet
+    keys have.
     """
-    first = docs.select("doc_id").where("doc_id is not null").orderBy("doc_id").limit(documents)
-    last = first.agg(F.max("doc_id")).first()[0]
-    texts = docs.where(F.col("doc_id") <= F.lit(last)).select(F.coalesce("text", F.lit("")).alias("text"))
-    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{6,}"), F.lit(0))).alias("value"))
-    digest = F.sha2("text", 256)
-    keys = texts.select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("value"))
-    return words.withColumn("random", F.lit(False)).union(keys.withColumn("random", F.lit(True)))
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    plain = F.col("text")
+    for kind in BASE_KINDS:
+        plain = F.regexp_replace(plain, KINDS[kind], " ")
+    strings = texts.select(F.explode(F.regexp_extract_all(plain, F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("value"))
+    strings = strings.groupBy("value").agg(F.count("*").alias("times"))
+    keys = texts.select(F.base64(F.unhex(F.sha2("text", 256))).alias("value"))
+    return strings.select("value", F.lit(False).alias("random"), "times").union(
+        keys.select("value", F.lit(True), F.lit(1).cast("long"))
+    )
 
 
 def train(samples: DataFrame) -> list[float]:
-    """Log ratio of the two models for each pair of characters, from labelled strings (value, random).
+    """Log ratio of the two models for each pair of characters, from labelled strings (value, random, times).
 
-    A pair's probability is smoothed by one count for each character that may follow.
+    The share for unseen pairs is fixed, so that a string is judged alike however many samples there are.
     """
-    chars = codes(F.col("value"))
-    pairs = F.zip_with(F.slice(chars, 1, F.size(chars) - 1), F.slice(chars, 2, F.size(chars)), lambda a, b: a * CODES + b)
-    counted = samples.where("length(value) > 1").select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count()
-    counts = {True: [1.0] * CODES**2, False: [1.0] * CODES**2}
-    for random, pair, count in counted.where(F.col("pair").between(0, CODES**2 - 1)).collect():  # two small tables
-        counts[random][pair] += count
+    each = samples.where("length(value) > 1").select("random", "times", F.explode(pairs(F.col("value"))).alias("pair"))
+    counted = each.groupBy("random", "pair").agg(F.sum("times").alias("times"))
+    counts = {True: [0] * CODES**2, False: [0] * CODES**2}
+    for random, pair, times in counted.where(F.col("pair").between(0, CODES**2 - 1)).collect():  # two small tables
+        counts[random][pair] += times
     ratio = []
     for first in range(0, CODES**2, CODES):
-        rows = [counts[random][first : first + CODES] for random in (True, False)]
-        ratio += [math.log(a / sum(rows[0])) - math.log(b / sum(rows[1])) for a, b in zip(*rows)]
+        logs = []
+        for random in (True, False):
+            row = counts[random][first : first + CODES]
+            seen = sum(row)
+            logs.append([math.log((1 - UNSEEN) * x / seen + UNSEEN / CODES if seen else 1 / CODES) for x in row])
+        ratio += [a - b for a, b in zip(*logs)]
     return ratio
 
 
 def randomness(value: Column, model: list[float]) -> Column:
-    """Mean log-likelihood ratio of the pairs of characters in ``value``."""
+    """Log-likelihood ratio of ``value`` for each pair of characters; a pair that comes again adds nothing."""
     table = F.split(F.lit(",".join(f"{x:.4f}" for x in model)), ",").cast("array<double>")
-    start = F.struct(F.lit(None).cast("int").alias("last"), F.lit(0.0).alias("sum"))
-
-    def add(done: Column, code: Column) -> Column:
-        step = F.coalesce(F.get(table, done["last"] * CODES + code), F.lit(0.0))
-        return F.struct(code.alias("last"), (done["sum"] + step).alias("sum"))
-
-    return F.aggregate(codes(value), start, add, lambda done: done["sum"]) / (F.length(value) - 1)
+    ratio = F.aggregate(F.array_distinct(pairs(value)), F.lit(0.0), lambda done, pair: done + F.get(table, pair))
+    return ratio / (F.length(value) - 1)
 
 
 def with_spans(docs: DataFrame, model: list[float], text: Column) -> DataFrame:
@@ -111,7 +146,7 @@ def with_spans(docs: DataFrame, model: list[float], text: Column) -> DataFrame:
     base = F.array_sort(F.concat(assign, places(text, "access"), places(text, "hex")))
     found = docs.withColumns({"base": base, "long_runs": places(text, "random")})
     apart = lambda x: ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
-    added = F.filter("long_runs", lambda x: apart(x) & (randomness(x["value"], model) > LEAST_RATIO))
+    added = F.filter("long_runs", lambda x: (randomness(x["value"], model) > LEAST_RATIO) & apart(x))
     return found.withColumn("added", added).drop("long_runs")
 
 
