@@ -2,7 +2,8 @@
 
 Junk is broken up unlike prose: symbols and capitals take many tokens for few characters, one word
 said over and over leaves the tokens little entropy, and foreign scripts fall back to bytes. Each
-language has a band for these measures. Simple counts of words and repetition come first.
+language has a band for these measures. Numbers, keys and the like break up in their own way, so
+characters per token are those of words without digits. Simple counts of words and repetition come first.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -101,14 +103,20 @@ class Judge:
     def measure(self, texts: pa.Array, langs: list[str | None]) -> Iterator[tuple]:
         """For each of the UTF-8 ``texts``, the result's columns after ``doc_id``."""
         words = Words.of(texts)
-        ids, ends = self.codes.of(words)
-        chars = pc.utf8_length(words.distinct.view(pa.string())).to_numpy(zero_copy_only=False)
-        total = np.concatenate(([0], np.cumsum(chars[words.numbers], dtype=np.int64)))[words.ends]
+        ids, starts = self.codes.of(replace(words, ends=np.arange(len(words.numbers) + 1)))
+        spelt = words.distinct.view(pa.string())
+        chars = pc.utf8_length(spelt).to_numpy(zero_copy_only=False)[words.numbers]
+        plain = ~pc.match_substring_regex(spelt, "[0-9]").to_numpy(zero_copy_only=False)[words.numbers]
+        upto = lambda each: np.concatenate(([0], np.cumsum(each, dtype=np.int64)))[words.ends]
+        total, counts = upto(chars), np.diff([upto(plain), upto(chars * plain), upto(np.diff(starts) * plain)]).T.tolist()
+        ends = starts[words.ends]
         for i, (text, lang) in enumerate(zip(texts, langs)):
             own = words.numbers[words.ends[i] : words.ends[i + 1]]
-            yield self._measure(text.as_py(), own, int(total[i + 1] - total[i]), ids[ends[i] : ends[i + 1]], lang)
+            yield self._measure(text.as_py(), own, int(total[i + 1] - total[i]), ids[ends[i] : ends[i + 1]], counts[i], lang)
 
-    def _measure(self, text: bytes, words: np.ndarray, chars: int, ids: np.ndarray, lang: str | None) -> tuple:
+    def _measure(
+        self, text: bytes, words: np.ndarray, chars: int, ids: np.ndarray, plain: list[int], lang: str | None
+    ) -> tuple:
         n = len(words)
         repeats = repeated_words(words)
         failed = n < MIN_WORDS or 100 * repeats > MAX_REPEATED_PERCENT * n
@@ -119,13 +127,16 @@ class Judge:
         byte_share = float(self.is_byte[ids].mean())
         entropy = token_entropy(ids)
         low, high = FERTILITY_BANDS.get(lang, OTHER_BAND)
-        slack = SLACK / total**0.5
+        plain_words, plain_chars, plain_tokens = plain
+        if 2 * plain_words < n:  # hardly any prose: all words count
+            plain_chars, plain_tokens = chars, total
+        fertility, slack = plain_chars / plain_tokens, SLACK / plain_tokens**0.5
         good = (
-            low - slack <= chars / total <= high + slack
+            low - slack <= fertility <= high + slack
             and byte_share <= MOST_BYTES
             and (entropy >= LEAST_ENTROPY or total < LEAST_TOKENS)
         )
-        return *base, good and not failed, chars / total, byte_share, entropy
+        return *base, good and not failed, fertility, byte_share, entropy
 
 
 def _measure_all(model_file: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
