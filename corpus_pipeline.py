@@ -50,7 +50,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the documents of ``sf_dir`` through all stages; each one's result is kept in the shared folder."""
+    """Take the documents of ``sf_dir`` through all stages; each one's result is kept in the shared folder.
+
+    Missing, empty and wordless texts go in the first stage, so no pieces come of them; an empty table gives
+    an empty result. Columns besides ``doc_id``, ``text``, ``lang`` and ``n_chars`` may have any names.
+    """
     folder = new_run_dir(spark, "corpus")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for number, (_, stage) in enumerate(STAGES):
