@@ -117,14 +117,20 @@ def window_report(totals: DataFrame) -> DataFrame:
 
 
 def sliding_window_totals(classified: DataFrame, duration: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
-    """Count, amount and exact distinct users over overlapping event-time windows."""
-    win = F.window("event_time", duration, slide)
+    """Count, amount and exact distinct users over overlapping event-time windows.
+
+    ``duration`` is a whole number of slides. Each user's records are summed up by slide first, so only
+    these sums are copied into every window that holds them.
+    """
+    sums = accepted(classified).groupBy(F.window("event_time", slide).alias("step"), "user_id").agg(
+        F.count("*").alias("trx_count"), F.sum("amount").alias("total_amount")
+    )
     return (
-        accepted(classified)
-        .groupBy(win.alias("win"))
+        sums.withColumn("at", F.col("step.start"))
+        .groupBy(F.window("at", duration, slide).alias("win"))
         .agg(
-            F.count("*").alias("trx_count"),
-            F.sum("amount").alias("total_amount"),
+            F.sum("trx_count").alias("trx_count"),
+            F.sum("total_amount").alias("total_amount"),
             F.count_distinct("user_id").alias("distinct_users"),
         )
         .select(
