@@ -7,12 +7,14 @@ session's work root.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txsieve.constants import BATCH_SECONDS, CLASSIFIED_COLUMNS
 from txsieve.functions.payload import batch_of, parse_event_time, to_json_value
-from txsieve.operators import duplicates, lateness, log_health, lookalikes, metrics, users
+from txsieve.operators import backlog, duplicates, lateness, log_health, lookalikes, metrics, rule_change, schema_versions, users
 from txsieve.operators.report import audit_lines
 from txsieve.operators.rules import transaction_rules, validate
 from txsieve.plans.classify import (
@@ -26,7 +28,8 @@ from txsieve.plans.classify import (
 )
 from txsieve.plans.replay import read_classified, read_messages, read_partials, replay_log, replay_run, reprocess_rejected
 from txsieve.session import new_run_dir
-from txsieve.sources.tables import read_commits, read_log
+from txsieve.sources.archive import archive_records, archive_summary, read_archive
+from txsieve.sources.tables import read_commits, read_log, read_relay_log
 
 
 def _classified(spark: SparkSession, data_dir: str, opts: ClassifyOptions = ClassifyOptions()) -> DataFrame:
@@ -95,6 +98,30 @@ def dlq_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restart_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    stop_time: dt.datetime = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc),
+    restart_time: dt.datetime = dt.datetime(2026, 3, 2, 13, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """How the live job would work off its backlog after a stop, and the good transactions it would find too late."""
+    path = f"{new_run_dir(spark, 'restart_backlog')}/records"
+    _classified(spark, data_dir).drop("raw_json").write.parquet(path)
+    return backlog.restart_backlog(spark.read.parquet(path), backlog.Triggers(stop_time, restart_time))
+
+
+def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts under today's rules against those under the rules as documented.
+
+    Every record is stored with both reasons; those whose verdict changes lie in a folder of their own.
+    """
+    path = f"{new_run_dir(spark, 'rule_change_impact')}/verdicts"
+    parsed = with_event_time(parse_payload(decode_envelope(read_log(spark, data_dir))))
+    changed = ~F.col("current_reason").eqNullSafe(F.col("documented_reason"))
+    rule_change.both_verdicts(parsed).withColumn("changed", changed).write.partitionBy("changed").parquet(path)
+    return rule_change.rule_change_impact(spark.read.parquet(path))
+
+
 # --- classification variants -------------------------------------------------
 
 
@@ -284,6 +311,22 @@ def dlq_sample_by_reason(spark: SparkSession, data_dir: str, k: int = 20, seed:
 # --- the log itself ----------------------------------------------------------
 
 
+def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the raw records of both topics by hour, and report what the archive holds."""
+    path = f"{new_run_dir(spark, 'topic_archive')}/records"
+    for records in (read_log(spark, data_dir), read_relay_log(spark, data_dir)):
+        archive_records(records, path)
+    return archive_summary(read_archive(spark, path))
+
+
+def payload_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored registry of the payload schemas in the log, numbered by first appearance."""
+    root = new_run_dir(spark, "payload_schema_versions")
+    schema_versions.payload_schemas(decode_envelope(read_log(spark, data_dir))).write.parquet(f"{root}/schemas")
+    schema_versions.schema_versions(spark.read.parquet(f"{root}/schemas")).write.parquet(f"{root}/registry")
+    return spark.read.parquet(f"{root}/registry")
+
+
 def log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.log_counts(read_log(spark, data_dir))
 
