@@ -155,6 +155,7 @@ def _linker(percent: int) -> Callable[[pa.Table], pa.Table]:
         keys, parts, sides = (table.column(name).to_numpy() for name in ("key", "part", "side"))
         pairs = linked(arrays(table.column("tokens")), [arrays(table.column(x)) for x in FIRSTS], parts, sides, percent)
         ends = np.array(pairs, np.int64).reshape(-1, 2)
+        pa.default_memory_pool().release_unused()
         return pa.table([pa.array(keys[ends[:, i]]) for i in (0, 1)], ["a", "b"])
 
     return link

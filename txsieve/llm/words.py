@@ -42,6 +42,8 @@ def together(
         for start, stop in zip(cuts, cuts[1:]):
             if stop > start:
                 yield batch.slice(start, stop - start)
+        # Workers live on for later tasks; Arrow would keep what a batch took, over 100 MB in each.
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass
