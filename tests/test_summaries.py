@@ -62,6 +62,11 @@ def check(frame, keys, want):
         assert got[key] == [pytest.approx(x, rel=1e-9) if isinstance(x, float) else x for x in expected], key
 
 
+def test_sliding_windows_copy_no_users(spark, sf001):
+    plan = log_jobs.sliding_window_totals(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lag(" in plan and "distinct user_id" not in plan
+
+
 def test_sliding_windows(spark, sf001, accepted):
     groups = defaultdict(list)
     for r in accepted:

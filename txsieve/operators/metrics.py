@@ -119,19 +119,26 @@ def window_report(totals: DataFrame) -> DataFrame:
 def sliding_window_totals(classified: DataFrame, duration: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
     """Count, amount and exact distinct users over overlapping event-time windows.
 
-    ``duration`` is a whole number of slides. Each user's records are summed up by slide first, so only
-    these sums are copied into every window that holds them.
+    ``duration`` is a whole number of slides. Each user's records are summed up by slide first. A user counts in
+    the windows that hold this slide, but not the user's slide ``before`` it. So only sums per slide are copied
+    into windows, not users.
     """
-    sums = accepted(classified).groupBy(F.window("event_time", slide).alias("step"), "user_id").agg(
+    sums = accepted(classified).groupBy(F.window("event_time", slide).start.alias("at"), "user_id").agg(
         F.count("*").alias("trx_count"), F.sum("amount").alias("total_amount")
     )
+    before = F.lag("at").over(Window.partitionBy("user_id").orderBy("at"))
+    recent = F.when(F.col("before") > F.col("at") - F.expr(f"INTERVAL {duration}"), F.col("before"))
+    steps = sums.withColumn("before", before).groupBy("at", recent.alias("before")).agg(
+        F.sum("trx_count").alias("trx_count"), F.sum("total_amount").alias("total_amount"), F.count("user_id").alias("users")
+    )
+    new = F.col("before").isNull() | (F.col("before") < F.col("win.start"))
     return (
-        sums.withColumn("at", F.col("step.start"))
-        .groupBy(F.window("at", duration, slide).alias("win"))
+        steps.withColumn("win", F.window("at", duration, slide))
+        .groupBy("win")
         .agg(
             F.sum("trx_count").alias("trx_count"),
             F.sum("total_amount").alias("total_amount"),
-            F.count_distinct("user_id").alias("distinct_users"),
+            F.sum(F.when(new, F.col("users")).otherwise(0)).alias("distinct_users"),
         )
         .select(
             F.col("win.start").alias("window_start"),
