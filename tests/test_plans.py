@@ -54,3 +54,7 @@ def test_log_is_read_and_parsed_once(spark, sf001, job):
     plan = plan_text(job(spark, sf001))
     assert plan.count("FileScan parquet") == 1
     assert plan.count("from_json(") == 1
+
+
+def test_clusters_deal_records_out_before_grouping(spark, sf001):
+    assert "hashpartitioning(kafka_partition" in plan_text(log_jobs.duplicate_clusters(spark, sf001))

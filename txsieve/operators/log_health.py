@@ -114,10 +114,17 @@ def retry_duplicates(log: DataFrame) -> DataFrame:
 
 
 def duplicate_clusters(parsed: DataFrame) -> DataFrame:
-    """Groups of records sharing user and time text, with the spread of amounts and arrivals."""
+    """Groups of records sharing user and time text, with the spread of amounts and arrivals.
+
+    Most records are alone in their group, so a task's groups take memory for each record it reads. Records are
+    dealt out evenly first, however many of them the log's files give to one task.
+    """
     amount = F.when(F.isnan("amount"), F.lit(float("nan"))).otherwise(F.col("amount"))
+    parts = int(parsed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         parsed.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+        .select("user_id", "timestamp", "amount", "kafka_timestamp", "kafka_partition", "kafka_offset")
+        .repartition(parts, "kafka_partition", "kafka_offset")
         .withColumn("_batch", batch_of("kafka_timestamp", BATCH_SECONDS))
         .groupBy("user_id", "timestamp")
         .agg(
