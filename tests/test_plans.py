@@ -4,7 +4,10 @@ import inspect
 
 import pytest
 
-from txsieve.plans import draft_jobs, landed_jobs, log_jobs
+from helpers import log_frame, payload
+from txsieve.operators.repair import judge_repaired
+from txsieve.plans import draft_jobs, landed_jobs, log_jobs, replay
+from txsieve.session import new_run_dir
 
 WRITE_FREE = [
     f
@@ -58,3 +61,17 @@ def test_log_is_read_and_parsed_once(spark, sf001, job):
 
 def test_clusters_deal_records_out_before_grouping(spark, sf001):
     assert "hashpartitioning(kafka_partition" in plan_text(log_jobs.duplicate_clusters(spark, sf001))
+
+
+def test_reprocessing_reads_each_output_on_its_own(spark, monkeypatch):
+    filters = []
+
+    def judge(rejected, accepted):
+        for side in (rejected, accepted):
+            filters.append([name for name in ("valid", "dlq") if f"EqualTo(output,{name})" in plan_text(side)])
+        return judge_repaired(rejected, accepted)
+
+    monkeypatch.setattr(replay, "judge_repaired", judge)
+    paths = replay.replay_log(log_frame(spark, [payload(), payload("U2", -4)]), new_run_dir(spark, "test_outputs"))
+    replay.reprocess_rejected(spark, paths)
+    assert filters == [["dlq"], ["valid"]]
